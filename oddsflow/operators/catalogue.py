@@ -40,9 +40,9 @@ def entry_fields(entries: DataFrame) -> DataFrame:
     )
 
 
-def project_catalogue(markets: DataFrame, as_of: int | None = None) -> DataFrame:
+def project_catalogue(markets: DataFrame, as_of: int | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Competition, open date, sport, market and volume fields of each entry,
-    plus the ``as_of`` epoch of the run."""
+    plus the ``as_of`` epoch of the run and any ``carry`` columns."""
     e = F.col("entry")
     return markets.select(
         F.col("market_id"),
@@ -55,7 +55,7 @@ def project_catalogue(markets: DataFrame, as_of: int | None = None) -> DataFrame
         e["marketName"].alias("market_name"),
         e["totalMatched"].alias("total_matched"),
         e["runners"].alias("runners"),
-        *[c for c in ("batch_id",) if c in markets.columns],
+        *[F.col(c) for c in carry],
     )
 
 

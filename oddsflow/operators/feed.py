@@ -16,12 +16,12 @@ from oddsflow.functions.prices import best_price
 from oddsflow.sources.feed import message_token
 
 
-def project_envelope(messages: DataFrame) -> DataFrame:
+def project_envelope(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per message: ``image`` (its clock token), ``timestamp`` (pt), ``is_image``,
-    ``batch_id`` and the list of market changes ``markets``."""
+    ``batch_id``, the list of market changes ``markets`` and ``carry`` columns."""
     m = F.col("msg")
     return messages.select(
-        "batch_id",
+        "batch_id", *carry,
         message_token(m).alias("image"),
         m["pt"].alias("timestamp"),
         m["initialClk"].isNotNull().alias("is_image"),
@@ -48,7 +48,8 @@ def explode_runners(markets: DataFrame) -> DataFrame:
     ).drop("rc")
 
 
-def runner_ticks(runners: DataFrame, with_flag: bool = False, with_batch: bool = False) -> DataFrame:
+def runner_ticks(runners: DataFrame, with_flag: bool = False, with_batch: bool = False,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Best back and lay price per runner change.  A side that is absent, NULL
     or empty gives NULLs; it is not carried forward."""
     back_odds, back_amount = best_price(F.col("r")["batb"])
@@ -63,13 +64,15 @@ def runner_ticks(runners: DataFrame, with_flag: bool = False, with_batch: bool =
         cols.append(F.col("is_image"))
     if with_batch:
         cols.append(F.col("batch_id"))
+    cols += [F.col(c) for c in carry]
     return runners.select(*cols)
 
 
-def ticks_from_messages(messages: DataFrame, with_flag: bool = False, with_batch: bool = False) -> DataFrame:
+def ticks_from_messages(messages: DataFrame, with_flag: bool = False, with_batch: bool = False,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Runner-grain ticks: one row per message, market change and runner change."""
     return runner_ticks(
-        explode_runners(explode_markets(project_envelope(messages))), with_flag, with_batch
+        explode_runners(explode_markets(project_envelope(messages, carry))), with_flag, with_batch, carry
     )
 
 

@@ -32,11 +32,11 @@ def new_rows_only(candidates: DataFrame, target: DataFrame, key: Sequence[str],
     return candidates.join(t, key_condition(candidates, t, key, null_safe), "left_anti")
 
 
-def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def one_row_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """One row per key, NULLs forming their own key.  Among rows sharing a key
-    the smallest by the remaining columns is kept, so the choice is repeatable;
-    the reduction runs map-side first."""
-    rest = [c for c in rows.columns if c not in key]
+    the smallest by ``prefer`` and then by the remaining columns is kept, so
+    the choice is repeatable; the reduction runs map-side first."""
+    rest = list(prefer) + [c for c in rows.columns if c not in key and c not in prefer]
     reduced = rows.groupBy(*key).agg(F.min(F.struct(*rest)).alias("__r"))
     return reduced.select(*key, *[F.col("__r")[c].alias(c) for c in rest]).select(*rows.columns)
 

@@ -49,7 +49,7 @@ def merge_dimension(dimension: DataFrame, entries: DataFrame) -> DataFrame:
 
 def dimension_rows(dimension: DataFrame) -> DataFrame:
     """Runner rows of a merged dimension."""
-    proj = cat.project_catalogue(dimension)
+    proj = cat.project_catalogue(dimension, carry=("batch_id",))
     rows = cat.explode_catalogue_runners(proj)
     return rows.select(
         "mkt_id", "selection_id", "runner_name", "competition_name", "eventtype_name",

@@ -140,3 +140,13 @@ def run_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, data messages published before the capture window began."""
     session.prepare(spark)
     return feed_src.feed_lateness(read_table(spark, root, FEED_LINES))
+
+
+def run_runner_field_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of every runner change, unknown members included, spelled as
+    in the message's first landed line."""
+    from oddsflow.operators.runner_fields import unpivot_runner_fields
+
+    session.prepare(spark)
+    messages = feed_src.distinct_messages(read_table(spark, root, FEED_LINES), first_line=True)
+    return unpivot_runner_fields(messages)

@@ -39,14 +39,17 @@ def join_ticks_info(ticks: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
-def with_display_times(joined: DataFrame, offsets: Sequence[int] = DISPLAY_OFFSETS) -> DataFrame:
-    """Prefix the three display times and order the 19 wide columns."""
+def with_display_times(joined: DataFrame, offsets: Sequence[int] = DISPLAY_OFFSETS,
+                       extra: Sequence[str] = ()) -> DataFrame:
+    """Prefix the three display times and order the 19 wide columns, followed
+    by any ``extra`` columns."""
     as_of_h, start_h, change_h = offsets
     return joined.select(
         epoch_to_local(F.col("as_of"), "SECOND", as_of_h).alias("as_of_time"),
         epoch_to_local(F.col("opendate"), "SECOND", start_h).alias("match_start_time"),
         epoch_to_local(F.col("timestamp"), "MILLISECOND", change_h).alias("change_time"),
         *[F.col(c) for c in schemas.MARKET_INFO_COLUMNS + schemas.TICK_COLUMNS],
+        *[F.col(c) for c in extra],
     )
 
 

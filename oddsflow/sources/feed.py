@@ -103,18 +103,21 @@ def message_lines(lines: DataFrame) -> DataFrame:
     return v.filter(F.col("is_object") & F.col("canonical").contains('"mc":['))
 
 
-def distinct_messages(lines: DataFrame, first_line: bool = False) -> DataFrame:
+def distinct_messages(lines: DataFrame, first_line: bool = False, all_batches: bool = False) -> DataFrame:
     """One row per distinct message (equal JSON values count once).
 
     Columns: ``canonical``, ``batch_id`` (smallest batch holding it), ``msg``
     (the message read with the declared feed schema) and, with ``first_line``,
-    ``line`` of its first landed line (smallest source_file, then line_no).
+    ``line`` of its first landed line (smallest source_file, then line_no);
+    with ``all_batches``, ``batches``: every batch holding it.
     Only messages with an array ``mc`` are kept.  The shuffle moves canonical
     text once per map-side distinct message."""
     cand = message_lines(lines)
     aggs = [F.min("batch_id").alias("batch_id")]
     if first_line:
         aggs.append(F.min(F.struct("source_file", "line_no", "line")).alias("first"))
+    if all_batches:
+        aggs.append(F.collect_set("batch_id").alias("batches"))
     grouped = cand.groupBy("canonical").agg(*aggs)
     parsed = grouped.withColumn("msg", parse_document(F.col("canonical"), schemas.FEED_MESSAGE))
     parsed = parsed.filter(F.col("msg")["mc"].isNotNull())
