@@ -107,3 +107,58 @@ def ticks(rows, with_batch=False):
                 )
                 result.append(t + ((batch,) if with_batch else ()))
     return result
+
+
+def replay_keys(feed_rows, catalogue_rows):
+    """The capture loop run literally, batch by batch: returns
+    {(mkt_id, selection_id, timestamp, image): (added_batch, runner_name, total_matched)}.
+
+    ``catalogue_rows`` are (batch_id, source_file, body)."""
+    msgs = messages(feed_rows)
+    by_batch: dict[str, list] = {}
+    for obj, batch in msgs.values():
+        token = _text(obj.get("initialClk") if obj.get("initialClk") is not None else obj.get("clk"))
+        pt = _int_or_none(obj.get("pt"))
+        for m in obj["mc"]:
+            if isinstance(m, dict) and isinstance(m.get("rc"), list):
+                for r in m["rc"]:
+                    if isinstance(r, dict):
+                        by_batch.setdefault(batch, []).append((_text(m.get("id")), _text(r.get("id")), pt, token))
+    processed = sorted({b for b, _sf, _ln, line in feed_rows
+                        if (o := single_object(line)) is not None and isinstance(o.get("mc"), list)})
+    entries = []
+    for batch, sf, body in catalogue_rows:
+        doc = single_object(body)
+        if doc is None or not isinstance(doc.get("result"), list):
+            continue
+        for pos, e in enumerate(doc["result"]):
+            if isinstance(e, dict) and e.get("marketId") is not None:
+                entries.append(((batch, sf, pos), e))
+    stored: dict = {}
+    pending: list = []
+    for b in processed:
+        visible: dict = {}
+        for order, e in entries:
+            if order[0] <= b:
+                cur = visible.get(e["marketId"])
+                if cur is None or order > cur[0]:
+                    visible[e["marketId"]] = (order, e)
+        waiting = []
+        for t in pending + by_batch.get(b, []):
+            market, sel, pt, token = t
+            hit = visible.get(market)
+            runners = [] if hit is None else [
+                r for r in (hit[1].get("runners") or [])
+                if isinstance(r, dict) and r.get("selectionId") is not None and str(r["selectionId"]) == sel
+            ]
+            if not runners:
+                waiting.append(t)
+                continue
+            key = (market, sel, pt, token)
+            if key not in stored:
+                name = runners[0].get("runnerName")
+                tm = hit[1].get("totalMatched")
+                stored[key] = (b, name.strip(" ") if isinstance(name, str) else None,
+                               None if tm is None else float(tm))
+        pending = waiting
+    return stored
