@@ -46,12 +46,13 @@ def quarantine_rejects(lines: DataFrame, path: str) -> None:
 
 
 def load_ticks(spark: SparkSession, root: str, work: str, with_flag: bool = False,
-               with_batch: bool = False) -> DataFrame:
-    """The full tick job on the landed feed: quarantine malformed lines, drop
-    control messages, write the tick table under ``work`` partitioned by day
-    and return it."""
+               with_batch: bool = False, quarantine: bool = False) -> DataFrame:
+    """The tick job on the landed feed: optionally quarantine malformed lines,
+    drop control messages, write the tick table under ``work`` partitioned by
+    day and return it."""
     lines = read_table(spark, root, FEED_LINES)
-    quarantine_rejects(lines, f"{work}/feed_rejects")
+    if quarantine:
+        quarantine_rejects(lines, f"{work}/feed_rejects")
     ticks = odds_ticks(lines, with_flag=with_flag, with_batch=with_batch)
     return store_ticks(ticks, f"{work}/ticks")
 
@@ -60,7 +61,7 @@ def run_odds_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Ticks of the whole landed feed, as stored in the tick table."""
     session.prepare(spark)
     work = session.new_work_dir(spark, "odds_ticks")
-    return load_ticks(spark, root, work).select(*schemas.TICK_COLUMNS)
+    return load_ticks(spark, root, work, quarantine=True).select(*schemas.TICK_COLUMNS)
 
 
 def run_odds_ticks_message_grain(spark: SparkSession, root: str) -> DataFrame:

@@ -21,17 +21,35 @@ _LINE_HEAD = "initialClk string, clk string, pt bigint, ct string, mc array<stru
 
 
 def with_validity(lines: DataFrame, text: str = "line") -> DataFrame:
-    """Add ``is_object`` (exactly one JSON object) and ``canonical`` (its
-    canonical text, NULL otherwise), both from a single parse of the text."""
+    """Add ``is_object`` (exactly one JSON object), ``canonical`` (its canonical
+    text, NULL otherwise) and ``has_markets`` (its ``mc`` member is an array),
+    all from a single parse of the text.
+
+    Filter on these columns only after an aggregation: a filter directly above
+    would be pushed below this projection and parse every line again."""
     w = wrapped_document(F.col(text))
     return (
         lines.withColumn("__w", w)
         .withColumn("is_object", is_single_object(F.col(text), F.col("__w")))
         .withColumn("canonical", F.when(F.col("is_object"), canonical_json(F.col(text), F.col("__w"))))
+        .withColumn(
+            "has_markets",
+            F.coalesce(
+                F.col("is_object")
+                & F.try_variant_get(F.col("__w"), "$[0].mc", "array<variant>").isNotNull(),
+                F.lit(False),
+            ),
+        )
         .drop("__w")
     )
 
 
+def may_hold_markets(text: Column) -> Column:
+    """Cheap necessary test for a member named ``mc``: the raw text holds
+    ``"mc"`` or spells a name with a unicode escape."""
+    return text.contains('"mc"') | text.contains("\\u")
+
+
 def line_head(lines: DataFrame) -> DataFrame:
     """Add ``head``: the members that classify a line (valid objects only)."""
     return lines.withColumn(
@@ -67,11 +85,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines that are not exactly one JSON object, text unchanged."""
-    flagged = lines.select(
-        "batch_id", "source_file", "line_no", "line",
-        is_single_object(F.col("line")).alias("ok"),
-    )
-    return distinct_lines(flagged.filter(~F.col("ok")).drop("ok"))
+    flagged = lines.filter(~is_single_object(F.col("line")))
+    return distinct_lines(flagged.select("batch_id", "source_file", "line_no", "line"))
 
 
 def has_control_token(text: Column) -> Column:
@@ -86,21 +101,12 @@ def drop_control_messages(lines: DataFrame) -> DataFrame:
     """Valid lines kept as data: any line with an array ``mc``, and any other line
     free of control tokens.  A market definition mentioning ``status`` inside a
     data message does not drop it."""
-    head = line_head(with_validity(lines))
-    kept = head.filter(
-        F.col("is_object") & (F.col("head")["mc"].isNotNull() | ~has_control_token(F.col("line")))
-    )
-    return distinct_lines(kept.select("batch_id", "source_file", "line_no"))
-
-
-def message_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines that may be data messages, with canonical text.
-
-    The canonical text has no white space and unescaped member names, so a
-    message with an array ``mc`` always contains ``"mc":[``; the test only
-    narrows what is shuffled, the exact test follows after parsing."""
     v = with_validity(lines)
-    return v.filter(F.col("is_object") & F.col("canonical").contains('"mc":['))
+    keep = F.col("is_object") & (F.col("has_markets") | ~has_control_token(F.col("line")))
+    per_line = v.groupBy("source_file", "line_no").agg(
+        F.first("batch_id").alias("batch_id"), F.bool_or(keep).alias("__keep")
+    )
+    return per_line.filter("__keep").select("batch_id", "source_file", "line_no")
 
 
 def distinct_messages(lines: DataFrame, first_line: bool = False, all_batches: bool = False) -> DataFrame:
@@ -109,18 +115,25 @@ def distinct_messages(lines: DataFrame, first_line: bool = False, all_batches: b
     Columns: ``canonical``, ``batch_id`` (smallest batch holding it), ``msg``
     (the message read with the declared feed schema) and, with ``first_line``,
     ``line`` of its first landed line (smallest source_file, then line_no);
-    with ``all_batches``, ``batches``: every batch holding it.
-    Only messages with an array ``mc`` are kept.  The shuffle moves canonical
-    text once per map-side distinct message."""
-    cand = message_lines(lines)
-    aggs = [F.min("batch_id").alias("batch_id")]
+    with ``all_batches``, ``batches``: every batch holding it.  Only lines that
+    are one JSON object with an array ``mc`` count as messages.
+
+    Each line is parsed once; the grouping shuffles canonical text once per
+    map-side distinct message, and the message test is an aggregate output so
+    it is not re-evaluated below the parse."""
+    cand = with_validity(lines.filter(may_hold_markets(F.col("line"))))
+    aggs = [F.min("batch_id").alias("batch_id"), F.bool_or("has_markets").alias("__keep")]
     if first_line:
         aggs.append(F.min(F.struct("source_file", "line_no", "line")).alias("first"))
     if all_batches:
         aggs.append(F.collect_set("batch_id").alias("batches"))
-    grouped = cand.groupBy("canonical").agg(*aggs)
-    parsed = grouped.withColumn("msg", parse_document(F.col("canonical"), schemas.FEED_MESSAGE))
-    parsed = parsed.filter(F.col("msg")["mc"].isNotNull())
+    grouped = cand.groupBy("canonical").agg(*aggs).filter("__keep")
+    # Tie the parsed message to the aggregate's flag: a filter inferred from a
+    # later explode of ``msg`` then refers to an aggregate output and stays
+    # above the aggregation instead of re-parsing every landed line.
+    parsed = grouped.withColumn(
+        "msg", F.when(F.col("__keep"), parse_document(F.col("canonical"), schemas.FEED_MESSAGE))
+    ).drop("__keep")
     if first_line:
         parsed = parsed.withColumn("line", F.col("first")["line"]).drop("first")
     return parsed
@@ -154,17 +167,17 @@ def batch_window_start_ms(batch_id: Column) -> Column:
 def first_message_images(lines: DataFrame) -> DataFrame:
     """Per batch, the earliest data line counted as the batch's snapshot: smallest
     pt (NULL last), then source_file, then line_no."""
-    head = line_head(with_validity(lines)).filter(F.col("is_object") & F.col("head")["mc"].isNotNull())
+    head = line_head(with_validity(lines))
     h = F.col("head")
-    ranked = head.select(
-        "batch_id",
+    cand = F.when(
+        F.col("has_markets"),
         F.struct(
             h["pt"].isNull().alias("pt_missing"), h["pt"].alias("pt"),
             F.col("source_file"), F.col("line_no"),
             message_token(h).alias("token"),
-        ).alias("o"),
+        ),
     )
-    first = ranked.groupBy("batch_id").agg(F.min("o").alias("o"))
+    first = head.groupBy("batch_id").agg(F.min(cand).alias("o")).filter(F.col("o").isNotNull())
     return first.select(
         "batch_id", F.col("o.token").alias("token"), F.col("o.pt").alias("pt"),
         F.col("o.source_file").alias("source_file"), F.col("o.line_no").alias("line_no"),
@@ -174,16 +187,15 @@ def first_message_images(lines: DataFrame) -> DataFrame:
 def feed_lateness(lines: DataFrame) -> DataFrame:
     """Per batch: data messages with an integer pt, how many precede the capture
     window start, and the largest lag in ms."""
-    head = line_head(with_validity(lines)).filter(
-        F.col("is_object") & F.col("head")["mc"].isNotNull() & F.col("head")["pt"].isNotNull()
-    )
-    cand = distinct_lines(
-        head.select("batch_id", "source_file", "line_no", F.col("head")["pt"].alias("pt"))
-    )
+    head = line_head(with_validity(lines))
+    pt = F.when(F.col("has_markets"), F.col("head")["pt"])
+    per_line = head.groupBy("source_file", "line_no").agg(
+        F.first("batch_id").alias("batch_id"), F.max(pt).alias("pt")
+    ).filter(F.col("pt").isNotNull())
     ws = batch_window_start_ms(F.col("batch_id"))
     lag = ws - F.col("pt")
     late = F.col("pt") < ws
-    return cand.groupBy("batch_id").agg(
+    return per_line.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
         F.max(F.when(late, lag)).alias("max_late_ms"),
