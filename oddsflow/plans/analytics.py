@@ -60,7 +60,7 @@ def book_percentage(prices: DataFrame) -> DataFrame:
 def price_timeline(ticks: DataFrame) -> DataFrame:
     """For every tick the prevailing back and lay odds of its runner after it,
     carried forward from earlier ticks but not from before the market's latest
-    snapshot at or before the tick."""
+    snapshot at or before the tick; NULL while the market has no snapshot."""
     t = ticks.filter(F.col("timestamp").isNotNull()).withColumn(
         "__hour", F.floor(F.col("timestamp") / F.lit(HOUR_MS))
     )
@@ -73,8 +73,7 @@ def price_timeline(ticks: DataFrame) -> DataFrame:
                           out)
 
     def prevailing(c: str):
-        ok = F.col("__t0").isNull() | (F.col(c)["ts"] >= F.col("__t0"))
-        return F.when(ok, F.col(c)["v"])
+        return F.when(F.col(c)["ts"] >= F.col("__t0"), F.col(c)["v"])
 
     return t.select(
         "market_id", "id", "image", "timestamp",

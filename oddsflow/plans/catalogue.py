@@ -185,3 +185,117 @@ def run_market_volume_history(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("previous", prev).withColumn(
         "change", F.col("total_matched") - F.col("previous")
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views) for the catalogue
+# reports; each states the same result as its job in plain SQL.
+_CATALOGUE_ENTRIES_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, source_file, body FROM catalogue_lines),
+v AS (
+  SELECT *, coalesce(json_valid(trim(body, ' \t\r\n'))
+                     AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false) AS valid
+  FROM b
+),
+ok AS (
+  SELECT batch_id, source_file, CAST(json_extract(body, '$.result') AS JSON[]) AS res
+  FROM v WHERE valid AND json_type(body, '$.result') = 'ARRAY'
+),
+e AS (
+  SELECT batch_id, source_file, generate_subscripts(res, 1) - 1 AS position, unnest(res) AS m FROM ok
+),
+f AS (
+  SELECT batch_id, source_file, CAST(position AS INTEGER) AS position, m,
+    json_extract_string(m, '$.marketId') AS market_id,
+    CASE WHEN json_type(m, '$.totalMatched') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(m, '$.totalMatched') AS DOUBLE) END AS total_matched,
+    CAST(epoch(try_cast(json_extract_string(m, '$.event.openDate') AS TIMESTAMPTZ)) AS BIGINT) AS open_date
+  FROM e
+)
+"""
+
+_LATEST_CATALOGUE_SQL = _CATALOGUE_ENTRIES_SQL + """,
+latest AS (
+  SELECT * FROM f WHERE market_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY batch_id DESC, source_file DESC, position DESC) = 1
+)
+"""
+
+CATALOGUE_MARKETS_SQL = _CATALOGUE_ENTRIES_SQL + """
+SELECT batch_id, source_file, position, market_id,
+  json_extract_string(m, '$.marketName') AS market_name,
+  json_extract_string(m, '$.marketStartTime') AS market_start_time,
+  total_matched,
+  json_extract_string(m, '$.competition.name') AS competition_name,
+  json_extract_string(m, '$.event.name') AS event_name,
+  open_date,
+  json_extract_string(m, '$.eventType.id') AS event_type_id,
+  json_extract_string(m, '$.eventType.name') AS event_type_name,
+  CAST(coalesce(json_array_length(m, '$.runners'), 0) AS INTEGER) AS runner_count
+FROM f
+"""
+
+CATALOGUE_ERRORS_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, source_file, body FROM catalogue_lines),
+v AS (
+  SELECT *, coalesce(json_valid(trim(body, ' \t\r\n'))
+                     AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false) AS valid
+  FROM b
+)
+SELECT batch_id, source_file,
+  CASE WHEN valid AND json_type(body, '$.error.code') IN ('UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(body, '$.error.code') AS BIGINT) END AS error_code
+FROM v WHERE NOT (valid AND coalesce(json_type(body, '$.result') = 'ARRAY', false))
+"""
+
+CAPPED_CATALOGUE_SQL = _LATEST_CATALOGUE_SQL + """
+SELECT market_id, json_extract_string(m, '$.marketName') AS market_name, total_matched
+FROM latest ORDER BY market_id LIMIT 1000
+"""
+
+START_WINDOW_MARKETS_SQL = _LATEST_CATALOGUE_SQL + """
+SELECT market_id, json_extract_string(m, '$.marketStartTime') AS market_start_time,
+       json_extract_string(m, '$.event.name') AS event_name
+FROM latest
+WHERE try_cast(json_extract_string(m, '$.marketStartTime') AS TIMESTAMPTZ)
+      BETWEEN TIMESTAMPTZ '2026-02-15 21:00:00+00' AND TIMESTAMPTZ '2026-02-16 09:00:00+00'
+"""
+
+HEAD_TO_HEAD_MARKETS_SQL = _LATEST_CATALOGUE_SQL + """
+SELECT market_id, json_extract_string(m, '$.event.name') AS event_name,
+  json_extract_string(m, '$.competition.name') AS competition_name,
+  json_extract_string(m, '$.marketStartTime') AS market_start_time,
+  json_extract_string(m, '$.eventType.id') AS event_type_id,
+  json_extract_string(m, '$.eventType.name') AS event_type_name,
+  CAST(coalesce(json_array_length(m, '$.runners'), 0) AS INTEGER) AS runner_count
+FROM latest
+WHERE market_id IN (SELECT market_id FROM market_attrs WHERE market_type IN ('MATCH_ODDS'))
+"""
+
+MARKET_VOLUME_HISTORY_SQL = _CATALOGUE_ENTRIES_SQL + """
+SELECT market_id, batch_id, source_file, position, total_matched,
+  lag(total_matched) OVER w AS previous,
+  total_matched - lag(total_matched) OVER w AS change
+FROM f
+WINDOW w AS (PARTITION BY market_id ORDER BY batch_id, source_file, position)
+"""
+
+MARKET_RUNNER_LISTS_SQL = _LATEST_CATALOGUE_SQL + """,
+r AS (
+  SELECT market_id, generate_subscripts(CAST(json_extract(m, '$.runners') AS JSON[]), 1) AS i,
+         unnest(CAST(json_extract(m, '$.runners') AS JSON[])) AS runner
+  FROM latest
+),
+lists AS (
+  SELECT market_id,
+    string_agg(json_extract_string(runner, '$.runnerName'), '-verse-' ORDER BY i) AS runners_names,
+    string_agg(CAST(json_extract(runner, '$.selectionId') AS VARCHAR), '-' ORDER BY i)
+      FILTER (WHERE json_type(runner, '$.selectionId') IN ('UBIGINT', 'BIGINT')) AS runners_ids
+  FROM r GROUP BY market_id
+)
+SELECT json_extract_string(m, '$.competition.name') AS competition_name, open_date AS opendate,
+  json_extract_string(m, '$.eventType.id') AS eventtype_id,
+  json_extract_string(m, '$.eventType.name') AS eventtype_name,
+  latest.market_id AS mkt_id, json_extract_string(m, '$.marketName') AS market_name,
+  lists.runners_names, lists.runners_ids, total_matched
+FROM latest LEFT JOIN lists ON latest.market_id = lists.market_id
+"""

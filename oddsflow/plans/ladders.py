@@ -115,3 +115,87 @@ def run_event_types(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(
         F.col("s")["eventType"]["id"].alias("event_type_id"), F.col("s")["eventType"]["name"].alias("name"), "body"
     ).groupBy("event_type_id", "name").agg(F.count_distinct("body").alias("responses"))
+
+
+# Reference SQL (DuckDB, over the landed tables as views) for the book and
+# sports reports; each states the same result as its job in plain SQL.
+_BOOK_ENTRIES_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, source_file, body FROM book_lines),
+v AS (
+  SELECT *, coalesce(json_valid(trim(body, ' \t\r\n'))
+                     AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false) AS valid
+  FROM b
+),
+ok AS (
+  SELECT batch_id, source_file, CAST(json_extract(body, '$.result') AS JSON[]) AS res
+  FROM v WHERE valid AND json_type(body, '$.result') = 'ARRAY'
+),
+e AS (
+  SELECT batch_id, source_file, generate_subscripts(res, 1) - 1 AS position, unnest(res) AS m FROM ok
+),
+f AS (
+  SELECT batch_id, source_file, CAST(position AS INTEGER) AS position, m,
+    json_extract_string(m, '$.marketId') AS market_id,
+    CASE WHEN json_type(m, '$.totalMatched') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(m, '$.totalMatched') AS DOUBLE) END AS total_matched
+  FROM e
+)
+"""
+
+_LIQUID_LATEST_SQL = _BOOK_ENTRIES_SQL + """,
+liquid AS (
+  SELECT * FROM f WHERE total_matched > 10000.0 AND market_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY batch_id DESC, source_file DESC, position DESC) = 1
+)
+"""
+
+MARKET_BOOKS_SQL = _BOOK_ENTRIES_SQL + """
+SELECT batch_id, source_file, position, market_id, total_matched,
+  json_extract_string(m, '$.status') AS status,
+  CAST(json_extract(m, '$.inplay') AS BOOLEAN) AS inplay,
+  CAST(coalesce(json_array_length(m, '$.runners'), 0) AS INTEGER) AS runner_count,
+  CAST(coalesce(len(list_filter(CAST(json_extract(m, '$.runners') AS JSON[]),
+                                lambda r: json_extract_string(r, '$.status') = 'ACTIVE')), 0) AS INTEGER) AS active_runners,
+  CAST(coalesce(json_array_length(m, '$.runners[0].ex.availableToBack'), 0) AS INTEGER) AS back_levels
+FROM f
+"""
+
+BOOK_ERRORS_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, source_file, body FROM book_lines),
+v AS (
+  SELECT *, coalesce(json_valid(trim(body, ' \t\r\n'))
+                     AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false) AS valid
+  FROM b
+)
+SELECT batch_id, source_file,
+  CASE WHEN valid AND json_type(body, '$.error.code') IN ('UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(body, '$.error.code') AS BIGINT) END AS error_code
+FROM v WHERE NOT (valid AND coalesce(json_type(body, '$.result') = 'ARRAY', false))
+"""
+
+LIQUID_BOOKS_SQL = _LIQUID_LATEST_SQL + """
+SELECT market_id, batch_id, total_matched,
+  CAST(coalesce(json_array_length(m, '$.runners'), 0) AS INTEGER) AS runner_count
+FROM liquid
+"""
+
+HOME_SELECTION_SQL = _LIQUID_LATEST_SQL + """
+SELECT market_id, CAST(json_extract(m, '$.runners[0].selectionId') AS BIGINT) AS selection_id,
+  json_extract_string(m, '$.runners[0].status') AS status
+FROM liquid WHERE coalesce(json_array_length(m, '$.runners'), 0) > 0
+"""
+
+EVENT_TYPES_SQL = """
+WITH b AS (SELECT DISTINCT source_file, body FROM sport_lines),
+v AS (
+  SELECT body FROM b
+  WHERE coalesce(json_valid(trim(body, ' \t\r\n'))
+                 AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false)
+    AND json_type(body, '$.result') = 'ARRAY'
+),
+e AS (SELECT body, unnest(CAST(json_extract(body, '$.result') AS JSON[])) AS s FROM v)
+SELECT json_extract_string(s, '$.eventType.id') AS event_type_id,
+       json_extract_string(s, '$.eventType.name') AS name,
+       count(DISTINCT body) AS responses
+FROM e GROUP BY 1, 2
+"""

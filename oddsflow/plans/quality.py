@@ -133,3 +133,10 @@ def run_approx_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     return q.quartile_fences(stored_wide(spark, root, "approx_outlier_fences"), schemas.PRICE_COLUMNS,
                              approximate=True)
+
+
+# Reference SQL (DuckDB) for the last recorded checkpoint.
+PREVIOUS_STATS_SQL = """
+SELECT run_id, last_time, last_count FROM check_history
+ORDER BY run_id DESC, checked_at DESC LIMIT 1
+"""

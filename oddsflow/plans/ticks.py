@@ -151,3 +151,62 @@ def run_runner_field_values(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     messages = feed_src.distinct_messages(read_table(spark, root, FEED_LINES), first_line=True)
     return unpivot_runner_fields(messages)
+
+
+# Reference SQL (DuckDB, over the landed tables as views) for the line-level
+# reports; each states the same result as the job above it in plain SQL.
+_VALID_LINES_SQL = """
+WITH l AS (SELECT DISTINCT batch_id, source_file, line_no, line FROM feed_lines),
+v AS (
+  SELECT *, coalesce(json_valid(trim(line, ' \t\r\n'))
+                     AND try(json_type(trim(line, ' \t\r\n'))) = 'OBJECT', false) AS ok
+  FROM l
+),
+h AS (
+  SELECT *,
+    CASE WHEN ok THEN json_type(line, '$.mc') = 'ARRAY' ELSE false END AS has_mc,
+    CASE WHEN ok AND json_type(line, '$.pt') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(line, '$.pt') AS BIGINT) END AS pt_int,
+    CASE WHEN ok THEN json_extract_string(line, '$.initialClk') END AS initial_clk,
+    CASE WHEN ok THEN json_extract_string(line, '$.clk') END AS clk
+  FROM v
+)
+"""
+
+SCAN_FEED_SQL = _VALID_LINES_SQL + """
+SELECT batch_id, source_file, line_no,
+  CASE WHEN NOT ok THEN 'reject'
+       WHEN initial_clk IS NOT NULL THEN 'image'
+       WHEN has_mc THEN 'change'
+       WHEN json_extract_string(line, '$.ct') = 'HEARTBEAT' THEN 'heartbeat'
+       ELSE 'control' END AS kind,
+  CASE WHEN initial_clk IS NOT NULL THEN initial_clk ELSE clk END AS token,
+  pt_int AS pt
+FROM h
+"""
+
+FEED_REJECTS_SQL = _VALID_LINES_SQL + """
+SELECT batch_id, source_file, line_no, line FROM h WHERE NOT ok
+"""
+
+DROP_CONTROL_MESSAGES_SQL = _VALID_LINES_SQL + """
+SELECT batch_id, source_file, line_no FROM h
+WHERE ok AND (has_mc OR NOT (contains(line, 'HEARTBEAT') OR contains(line, 'connection')
+                              OR contains(line, 'status')))
+"""
+
+FIRST_MESSAGE_IMAGES_SQL = _VALID_LINES_SQL + """
+SELECT batch_id, coalesce(initial_clk, clk) AS token, pt_int AS pt, source_file, line_no
+FROM h WHERE has_mc
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY pt_int NULLS LAST, source_file, line_no) = 1
+"""
+
+FEED_LATENESS_SQL = _VALID_LINES_SQL + """,
+c AS (
+  SELECT batch_id, pt_int AS pt, epoch_ms(strptime(batch_id, '%Y%m%dT%H%M%S')) AS ws
+  FROM h WHERE has_mc AND pt_int IS NOT NULL
+)
+SELECT batch_id, count(*) AS messages, count(*) FILTER (WHERE pt < ws) AS late,
+       max(ws - pt) FILTER (WHERE pt < ws) AS max_late_ms
+FROM c GROUP BY batch_id
+"""

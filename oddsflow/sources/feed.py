@@ -70,7 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(~F.col("is_object"), "reject")
         .when(h["initialClk"].isNotNull(), "image")
-        .when(h["mc"].isNotNull(), "change")
+        .when(F.col("has_markets"), "change")
         .when(h["ct"] == "HEARTBEAT", "heartbeat")
         .otherwise("control")
     )
