@@ -162,3 +162,77 @@ def replay_keys(feed_rows, catalogue_rows):
                                None if tm is None else float(tm))
         pending = waiting
     return stored
+
+
+def flagged_ticks(rows):
+    """Runner-grain ticks with an is_image flag appended."""
+    result = []
+    for obj, _batch in messages(rows).values():
+        is_image = obj.get("initialClk") is not None
+        token = _text(obj.get("initialClk") if is_image else obj.get("clk"))
+        pt = _int_or_none(obj.get("pt"))
+        for m in obj["mc"]:
+            if not isinstance(m, dict) or not isinstance(m.get("rc"), list):
+                continue
+            for r in m["rc"]:
+                if isinstance(r, dict):
+                    result.append((
+                        _text(m.get("id")), token, pt, _text(r.get("id")),
+                        _price(r.get("batb"), 1), _price(r.get("batb"), 2),
+                        _price(r.get("batl"), 1), _price(r.get("batl"), 2), is_image,
+                    ))
+    return result
+
+
+def _nulls_first(v):
+    return (0,) if v is None else (1, v)
+
+
+def price_timeline(ticks):
+    """Prevailing back and lay odds after every tick, by the carry-forward rule."""
+    timed = [t for t in ticks if t[2] is not None]
+    images: dict = {}
+    for t in timed:
+        if t[8]:
+            images.setdefault(t[0], []).append(t[2])
+    by_runner: dict = {}
+    for t in timed:
+        by_runner.setdefault((t[0], t[3]), []).append(t)
+    out = []
+    for (market, rid), ts in by_runner.items():
+        ts.sort(key=lambda t: (t[2], _nulls_first(t[1]), _nulls_first(t[4]), _nulls_first(t[6]),
+                               _nulls_first(t[5]), _nulls_first(t[7])))
+        for i, x in enumerate(ts):
+            t0 = max((p for p in images.get(market, []) if p <= x[2]), default=None)
+            vals = []
+            for col in (4, 6):
+                last = next((y for y in reversed(ts[: i + 1]) if y[col] is not None), None)
+                ok = t0 is not None and last is not None and last[2] >= t0
+                vals.append(last[col] if ok else None)
+            out.append((market, rid, x[1], x[2], vals[0], vals[1]))
+    return out
+
+
+def odds_at(ticks, at_ms):
+    """Latest non-NULL price per side of every runner since its market's last
+    snapshot at or before at_ms."""
+    timed = [t for t in ticks if t[2] is not None and t[2] <= at_ms]
+    t0: dict = {}
+    for t in timed:
+        if t[8]:
+            t0[t[0]] = max(t0.get(t[0], t[2]), t[2])
+    best: dict = {}
+    for t in timed:
+        if t[0] not in t0 or t[2] < t0[t[0]]:
+            continue
+        cur = best.setdefault((t[0], t[3]), [None, None])
+        for side, (o, a) in enumerate(((4, 5), (6, 7))):
+            if t[o] is None:
+                continue
+            cand = (t[2], t[o], -1e300 if t[a] is None else t[a])
+            if cur[side] is None or cand > cur[side][0]:
+                cur[side] = (cand, t[o], t[a])
+    return [
+        (m, r, *(b[1:] if b else (None, None)), *(lay[1:] if lay else (None, None)))
+        for (m, r), (b, lay) in best.items()
+    ]
