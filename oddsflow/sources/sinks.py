@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -47,3 +48,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a result for later SQL in this session."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def touched_partitions(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column in ``df``: the partitions a write
+    of ``df`` touches.  One value per day, so the list stays small."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(column: str, values: list) -> Column:
+    """A static predicate on a partition column, so the scan lists only those
+    partitions (NULL stands for the default partition)."""
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return cond

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow import schemas
@@ -31,7 +31,7 @@ from oddsflow.plans.catalogue import AS_OF, market_info
 from oddsflow.plans.wide import PARTITION, WIDE_SCHEMA, one_big_table, with_partition
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.landing import LANDED_SCHEMA
-from oddsflow.sources.sinks import read_or_empty
+from oddsflow.sources.sinks import in_partitions, read_or_empty, touched_partitions
 
 TICK_STORE_SCHEMA = (
     "market_id string, image string, timestamp bigint, id string, batb_odds double, "
@@ -58,14 +58,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def _day_filter(days: list) -> Column:
-    values = [d for d in days if d is not None]
-    cond = F.col("tick_day").isin(values) if values else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("tick_day").isNull()
-    return cond
-
-
 def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) -> DataFrame:
     """Ticks of this micro-batch's messages not stored by an earlier micro-batch,
     written to the tick store under partition ``epoch``; returns them (cached)."""
@@ -73,9 +65,9 @@ def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) ->
     ticks = feed_ops.ticks_from_messages(msgs, with_flag=True, carry=("msg_key",))
     ticks = ticks.withColumn("tick_day", F.to_date(F.timestamp_millis("timestamp")))
     ticks = ticks.persist()
-    days = [r[0] for r in ticks.select("tick_day").distinct().collect()]
+    days = touched_partitions(ticks, "tick_day")
     seen = read_or_empty(spark, store, TICK_STORE_SCHEMA).filter(
-        (F.col("epoch") < F.lit(epoch)) & _day_filter(days)
+        (F.col("epoch") < F.lit(epoch)) & in_partitions("tick_day", days)
     ).select("msg_key").distinct()
     fresh = ticks.join(seen, "msg_key", "left_anti").withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(fresh, store, ["tick_day", "epoch"])
@@ -126,13 +118,9 @@ def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Call
     cand = cand.persist()
     info = market_info(catalogue(), cand, as_of).persist()
     rows = with_partition(one_big_table(cand, info)).persist()
-    days = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    values = [d for d in days if d is not None]
-    day_cond = F.col(PARTITION).isin(values) if values else F.lit(False)
-    if any(d is None for d in days):
-        day_cond = day_cond | F.col(PARTITION).isNull()
+    days = touched_partitions(rows, PARTITION)
     existing = read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").filter(
-        (F.col("epoch") < F.lit(epoch)) & day_cond
+        (F.col("epoch") < F.lit(epoch)) & in_partitions(PARTITION, days)
     )
     new = new_rows_only(rows, existing, schemas.WIDE_KEY).withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(new.select(*schemas.WIDE_COLUMNS, PARTITION, "epoch"), target, [PARTITION, "epoch"])

@@ -86,3 +86,32 @@ def test_minute_counts_equal_batch(spark, data_dir, scratch):
     start = F.timestamp_seconds(F.floor(F.col("timestamp") / 60000) * 60).alias("window_start")
     batch = t.groupBy("market_id", start).agg(F.count(F.lit(1)).alias("ticks"), F.count_distinct("id").alias("runners"))
     assert tick_rows(got) == tick_rows(batch.select(*got.columns))
+
+
+def test_checkpoint_series_matches_batch_loop(spark, data_dir):
+    from oddsflow.plans.replay import checkpoint_series
+    from oddsflow.sources.tables import CHECK_HISTORY
+
+    root = os.path.join(data_dir, "odd")
+    feed = read_table(spark, root, FEED_LINES)
+    catalogue = read_table(spark, root, CATALOGUE_LINES)
+    history = read_table(spark, root, CHECK_HISTORY)
+    keys = brute.replay_keys(
+        [tuple(r) for r in feed.select("batch_id", "source_file", "line_no", "line").collect()],
+        [tuple(r) for r in catalogue.select("batch_id", "source_file", "body").collect()],
+    )
+    last = sorted(history.collect(), key=lambda r: (r.run_id, r.checked_at or 0))[-1]
+    prev_time, prev_count = last.last_time or 0, last.last_count or 0
+    expected = []
+    count, newest = 0, None
+    for b in sorted(r[0] for r in feed.select("batch_id").distinct().collect()):
+        added = [k for k, v in keys.items() if v[0] == b]
+        count += len(added)
+        stamps = [k[2] for k in added if k[2] is not None]
+        if stamps:
+            newest = max(stamps + ([newest] if newest is not None else []))
+        shown = newest if newest is not None else 0
+        expected.append((b, count, shown, count > prev_count, shown > prev_time))
+        prev_time, prev_count = shown, count
+    got = sorted(tuple(r) for r in checkpoint_series(replay_rows(feed, catalogue), feed, history).collect())
+    assert got == expected
