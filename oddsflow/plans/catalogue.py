@@ -26,8 +26,13 @@ def latest_catalogue(catalogue_lines: DataFrame) -> DataFrame:
 def market_info(catalogue_lines: DataFrame, ticks: DataFrame, as_of: int | None = None) -> DataFrame:
     """One row per runner of the current entry of every market seen in the
     ticks: names, sport, competition and matched volume."""
-    latest = lookup(latest_catalogue(catalogue_lines), distinct_markets(ticks))
-    runners = cat.explode_catalogue_runners(cat.project_catalogue(latest, as_of))
+    return market_info_from_latest(latest_catalogue(catalogue_lines), ticks, as_of)
+
+
+def market_info_from_latest(latest: DataFrame, ticks: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Market info from already selected current entries (``market_id, entry``)."""
+    seen = lookup(latest, distinct_markets(ticks))
+    runners = cat.explode_catalogue_runners(cat.project_catalogue(seen, as_of))
     return runners.select(*schemas.MARKET_INFO_COLUMNS)
 
 

@@ -21,13 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow import schemas
 from oddsflow.operators import feed as feed_ops
 from oddsflow.operators.joins import new_rows_only
-from oddsflow.plans.catalogue import AS_OF, market_info
+from oddsflow.plans.catalogue import AS_OF, latest_catalogue, market_info_from_latest
 from oddsflow.plans.wide import PARTITION, WIDE_SCHEMA, one_big_table, with_partition
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.landing import LANDED_SCHEMA
@@ -38,10 +38,6 @@ TICK_STORE_SCHEMA = (
     "batb_amount double, batl_odds double, batl_amount double, is_image boolean, msg_key string, "
     "tick_day date, epoch bigint"
 )
-PENDING_SCHEMA = (
-    "market_id string, image string, timestamp bigint, id string, batb_odds double, "
-    "batb_amount double, batl_odds double, batl_amount double, epoch bigint"
-)
 MINUTE_SCHEMA = "market_id string, window_start timestamp, id string, ticks bigint, epoch bigint"
 
 
@@ -101,22 +97,62 @@ def stream_ticks(spark: SparkSession, landed: str, store: str, checkpoint: str,
     return read_or_empty(spark, store, TICK_STORE_SCHEMA).select(*schemas.TICK_COLUMNS)
 
 
-def _latest_pending(spark: SparkSession, pending: str, epoch: int) -> DataFrame:
+# Pending ticks are bucketed by market so a retry reads only the buckets of
+# the markets it retries.
+PENDING_BUCKETS = 64
+PENDING_SCHEMA = (
+    "market_id string, image string, timestamp bigint, id string, batb_odds double, "
+    "batb_amount double, batl_odds double, batl_amount double, bucket int, epoch bigint"
+)
+RUNNER_SETS_SCHEMA = "market_id string, runner_set array<bigint>, epoch bigint"
+
+
+def _bucket(market: Column) -> Column:
+    return F.pmod(F.xxhash64(market), F.lit(PENDING_BUCKETS)).cast("int")
+
+
+def runner_sets(latest: DataFrame) -> DataFrame:
+    """Per market the sorted selection ids of its current entry: whether a
+    waiting tick can match depends on nothing else."""
+    ids = F.transform(F.coalesce(F.col("entry")["runners"], F.array()), lambda r: r["selectionId"])
+    return latest.select("market_id", F.array_sort(ids).alias("runner_set"))
+
+
+def changed_markets(spark: SparkSession, current: DataFrame, store: str, epoch: int) -> DataFrame:
+    """Markets whose runner set is new or differs from the last one recorded
+    before ``epoch``; recorded under ``epoch`` (append-only, one row per
+    change, so the store grows with catalogue changes, not with ticks)."""
+    before = read_or_empty(spark, store, RUNNER_SETS_SCHEMA).filter(F.col("epoch") < F.lit(epoch))
+    last = before.groupBy("market_id").agg(F.max_by("runner_set", "epoch").alias("runner_set"))
+    changed = current.join(last, ["market_id", "runner_set"], "left_anti")
+    _overwrite_partitions(changed.withColumn("epoch", F.lit(epoch).cast("bigint")), store, ["epoch"])
+    return spark.read.schema(RUNNER_SETS_SCHEMA).parquet(store).filter(F.col("epoch") == F.lit(epoch)).select(
+        "market_id"
+    )
+
+
+def waiting_ticks(spark: SparkSession, pending: str, epoch: int, markets: DataFrame | None) -> DataFrame:
+    """Stored ticks that waited for a catalogue entry, for ``markets`` only
+    (reading just their buckets), or all of them when ``markets`` is None."""
     stored = read_or_empty(spark, pending, PENDING_SCHEMA).filter(F.col("epoch") < F.lit(epoch))
-    last = stored.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return stored.limit(0).drop("epoch")
-    return stored.filter(F.col("epoch") == F.lit(last)).drop("epoch")
+    if markets is not None:
+        buckets = touched_partitions(markets.select(_bucket(F.col("market_id")).alias("bucket")), "bucket")
+        stored = stored.filter(in_partitions("bucket", buckets)).join(markets, "market_id", "left_semi")
+    return stored.select(*schemas.TICK_COLUMNS)
 
 
 def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Callable[[], DataFrame],
-              target: str, pending: str, as_of: int = AS_OF) -> None:
-    """Join this micro-batch's ticks plus the ticks still waiting for a catalogue
-    entry to the current catalogue, append the new wide rows and keep the
-    unmatched ticks for the next micro-batch."""
-    cand = ticks.select(*schemas.TICK_COLUMNS).unionByName(_latest_pending(spark, pending, epoch))
-    cand = cand.persist()
-    info = market_info(catalogue(), cand, as_of).persist()
+              work: str, as_of: int = AS_OF, retry_all: bool = False) -> None:
+    """One micro-batch of the wide table: this batch's new ticks, plus waiting
+    ticks of markets whose runner list changed, joined to the current
+    catalogue; new keys are appended and this batch's unmatched ticks wait."""
+    target, pending, sets = f"{work}/wide", f"{work}/pending", f"{work}/runner_sets"
+    latest = latest_catalogue(catalogue()).persist()
+    changed = changed_markets(spark, runner_sets(latest), sets, epoch)
+    retry = waiting_ticks(spark, pending, epoch, None if retry_all else changed)
+    fresh = ticks.select(*schemas.TICK_COLUMNS)
+    cand = fresh.unionByName(retry).persist()
+    info = market_info_from_latest(latest, cand, as_of).persist()
     rows = with_partition(one_big_table(cand, info)).persist()
     days = touched_partitions(rows, PARTITION)
     existing = read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").filter(
@@ -125,9 +161,11 @@ def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Call
     new = new_rows_only(rows, existing, schemas.WIDE_KEY).withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(new.select(*schemas.WIDE_COLUMNS, PARTITION, "epoch"), target, [PARTITION, "epoch"])
     matched = info.select(F.col("mkt_id").alias("market_id"), F.col("selection_id").alias("id")).distinct()
-    waiting = cand.join(matched, ["market_id", "id"], "left_anti").withColumn("epoch", F.lit(epoch).cast("bigint"))
-    _overwrite_partitions(waiting, pending, ["epoch"])
-    for df in (rows, info, cand):
+    unmatched = fresh.join(matched, ["market_id", "id"], "left_anti").select(
+        "*", _bucket(F.col("market_id")).alias("bucket"), F.lit(epoch).cast("bigint").alias("epoch")
+    )
+    _overwrite_partitions(unmatched, pending, ["bucket", "epoch"])
+    for df in (rows, info, cand, latest):
         df.unpersist()
 
 
@@ -135,22 +173,22 @@ def stream_wide_table(spark: SparkSession, landed: str, catalogue: Callable[[],
                       max_files: int | None = 500, as_of: int = AS_OF) -> DataFrame:
     """Stream landed feed files into the wide table: per micro-batch new ticks,
     a fresh read of the catalogue, the join and the append of new rows.
-    Ticks without a catalogue entry are retried on later micro-batches and once
-    more after the stream has caught up.  Returns the wide table."""
-    store, target, pending = f"{work}/ticks", f"{work}/wide", f"{work}/pending"
+    Ticks without a catalogue entry wait and are retried when their market's
+    runner list changes, and all of them once more after the stream has
+    caught up.  Returns the wide table."""
+    store = f"{work}/ticks"
     last = {"epoch": -1}
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ticks = new_ticks(spark, batch, epoch, store)
-        wide_step(spark, ticks, epoch, catalogue, target, pending, as_of)
+        wide_step(spark, new_ticks(spark, batch, epoch, store), epoch, catalogue, work, as_of)
         last["epoch"] = max(last["epoch"], epoch)
 
     run_stream(spark, landed, f"{work}/checkpoint", handle, max_files)
-    stored_epochs = read_or_empty(spark, pending, PENDING_SCHEMA).agg(F.max("epoch")).first()[0]
-    final_epoch = max(last["epoch"], stored_epochs if stored_epochs is not None else -1) + 1
-    empty = spark.createDataFrame([], PENDING_SCHEMA).drop("epoch")
-    wide_step(spark, empty, final_epoch, catalogue, target, pending, as_of)
-    return read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").select(
+    stored = read_or_empty(spark, f"{work}/pending", PENDING_SCHEMA).agg(F.max("epoch")).first()[0]
+    final_epoch = max(last["epoch"], stored if stored is not None else -1) + 1
+    empty = spark.createDataFrame([], ", ".join(PENDING_SCHEMA.split(", ")[:8]))
+    wide_step(spark, empty, final_epoch, catalogue, work, as_of, retry_all=True)
+    return read_or_empty(spark, f"{work}/wide", WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").select(
         *schemas.WIDE_COLUMNS
     )
 

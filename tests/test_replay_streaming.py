@@ -115,3 +115,24 @@ def test_checkpoint_series_matches_batch_loop(spark, data_dir):
         prev_time, prev_count = shown, count
     got = sorted(tuple(r) for r in checkpoint_series(replay_rows(feed, catalogue), feed, history).collect())
     assert got == expected
+
+
+def test_waiting_ticks_join_when_their_catalogue_arrives(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    lines = read_table(spark, root, FEED_LINES)
+    catalogue = read_table(spark, root, CATALOGUE_LINES)
+    batches = sorted(r[0] for r in catalogue.select("batch_id").distinct().collect())
+    early = catalogue.filter(F.col("batch_id") < batches[len(batches) // 2])
+    ticks = feed_stream.new_ticks(spark, lines, 0, f"{scratch}/ticks")
+    feed_stream.wide_step(spark, ticks, 0, lambda: early, scratch)
+    partial = feed_stream.read_or_empty(spark, f"{scratch}/wide", wide.WIDE_SCHEMA + ", change_date date, epoch bigint")
+    first = partial.count()
+    # Nothing new arrives on the feed; only the catalogue grows.
+    empty = spark.createDataFrame([], ticks.select(*wide.schemas.TICK_COLUMNS).schema)
+    feed_stream.wide_step(spark, empty, 1, lambda: catalogue, scratch)
+    final = feed_stream.read_or_empty(spark, f"{scratch}/wide", wide.WIDE_SCHEMA + ", change_date date, epoch bigint")
+    batch_ticks = odds_ticks(lines)
+    batch = wide.one_big_table(batch_ticks, cat_plans.market_info(catalogue, batch_ticks))
+    key = ["mkt_id", "selection_id", "change_time", "image"]
+    assert first < final.count()
+    assert Counter(tuple(r) for r in final.select(*key).collect()) == Counter(tuple(r) for r in batch.select(*key).collect())
