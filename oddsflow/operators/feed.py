@@ -145,3 +145,39 @@ def limit_ladder(messages: DataFrame, levels: int = 1, sides: tuple[str, ...] =
 def distinct_markets(ticks: DataFrame) -> DataFrame:
     """Distinct market ids that have ticks, compared as exact text."""
     return ticks.select("market_id").distinct()
+
+
+def pick_images(messages: DataFrame, lines: DataFrame | None = None, rule: str = "initial_clk") -> DataFrame:
+    """Snapshot messages.  ``initial_clk``: every distinct message carrying an
+    initialClk, whatever the batching.  ``first``: per landed batch its
+    earliest data line (needs ``lines``), the literal one-row-per-load rule."""
+    if rule == "initial_clk":
+        return messages.filter(F.col("msg")["initialClk"].isNotNull())
+    if rule == "first":
+        from oddsflow.sources.feed import first_message_images
+
+        if lines is None:
+            raise ValueError("rule 'first' needs the landed lines")
+        return first_message_images(lines)
+    raise ValueError(f"unknown rule {rule!r}")
+
+
+def changes_except_images(messages: DataFrame) -> DataFrame:
+    """Distinct messages that are not snapshots."""
+    return messages.filter(F.col("msg")["initialClk"].isNull())
+
+
+def union_ticks(*frames: DataFrame) -> DataFrame:
+    """Stack tick frames by column name; repeats stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def sort_ticks(ticks: DataFrame, for_write: bool = False) -> DataFrame:
+    """Order ticks by market for output, or only within partitions before a
+    write (no global sort, no extra shuffle)."""
+    if for_write:
+        return ticks.sortWithinPartitions("market_id", "timestamp")
+    return ticks.orderBy("market_id", "timestamp", "id")

@@ -18,13 +18,18 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oddsflow.sources.feed import message_token
 
 # JSON tokens: strings, punctuation, and bare words (numbers, true, false, null).
 _TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\]:,]|[^\s{}\[\]:,"]+')
 
-RUNNER_FIELD = "array<struct<m: int, r: int, field: string, value: string>>"
+# One member of a runner change: market position, runner position, key, text.
+RUNNER_FIELD = T.ArrayType(T.StructType([
+    T.StructField("m", T.IntegerType()), T.StructField("r", T.IntegerType()),
+    T.StructField("field", T.StringType()), T.StructField("value", T.StringType()),
+]))
 
 # Ship this module's helpers with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

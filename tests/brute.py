@@ -236,3 +236,102 @@ def odds_at(ticks, at_ms):
         (m, r, *(b[1:] if b else (None, None)), *(lay[1:] if lay else (None, None)))
         for (m, r), (b, lay) in best.items()
     ]
+
+
+class _Raw(str):
+    """A number kept as it was spelled."""
+
+
+def _raw_dump(v) -> str:
+    if isinstance(v, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _raw_dump(x) for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(_raw_dump(x) for x in v) + "]"
+    if isinstance(v, _Raw):
+        return str(v)
+    return json.dumps(v, ensure_ascii=False)
+
+
+def message_table(rows):
+    """canonical -> dict(obj, batch, first_line) over distinct messages."""
+    out: dict = {}
+    for batch_id, sf, ln, line in rows:
+        obj = single_object(line)
+        if obj is None or not isinstance(obj.get("mc"), list):
+            continue
+        key = canonical(obj)
+        cur = out.get(key)
+        if cur is None:
+            out[key] = {"obj": obj, "batch": batch_id, "first": (sf, ln, line)}
+        else:
+            cur["batch"] = min(cur["batch"], batch_id)
+            cur["first"] = min(cur["first"], (sf, ln, line))
+    return out
+
+
+def _token(obj):
+    return _text(obj.get("initialClk") if obj.get("initialClk") is not None else obj.get("clk"))
+
+
+def runner_field_values(rows):
+    result = []
+    for m in message_table(rows).values():
+        obj = m["obj"]
+        raw = json.loads(m["first"][2], parse_float=_Raw, parse_int=_Raw)
+        token, pt = _token(obj), _int_or_none(obj.get("pt"))
+        for i, entry in enumerate(raw["mc"]):
+            if not isinstance(entry, dict) or not isinstance(entry.get("rc"), list):
+                continue
+            market = _text(obj["mc"][i].get("id"))
+            for j, r in enumerate(entry["rc"]):
+                if not isinstance(r, dict):
+                    continue
+                for k, v in r.items():
+                    value = None if v is None else (v if (k == "id" and isinstance(v, str) and not isinstance(v, _Raw)) else _raw_dump(v))
+                    result.append((market, token, pt, j, k, value))
+    return result
+
+
+def message_grain(rows):
+    result = []
+    for m in message_table(rows).values():
+        obj = m["obj"]
+        token, pt = _token(obj), _int_or_none(obj.get("pt"))
+        for entry in obj["mc"]:
+            if not isinstance(entry, dict) or not isinstance(entry.get("rc"), list) or not entry["rc"]:
+                continue
+            runners = [r for r in entry["rc"] if isinstance(r, dict)]
+            ids = [_text(r.get("id")) for r in runners if r.get("id") is not None]
+            sides = []
+            for side in ("batb", "batl"):
+                texts = [(canonical(r[side]), r[side]) for r in runners if r.get(side) is not None]
+                best = max(texts, key=lambda t: t[0])[1] if texts else None
+                sides += [_price(best, 1), _price(best, 2)]
+            result.append((_text(entry.get("id")), token, pt, max(ids) if ids else None, *sides))
+    return result
+
+
+def message_sizes(rows):
+    result = []
+    for m in message_table(rows).values():
+        obj = m["obj"]
+        markets = len(obj["mc"])
+        runners = sum(len(e["rc"]) for e in obj["mc"] if isinstance(e, dict) and isinstance(e.get("rc"), list))
+        result.append((m["batch"], _token(obj), _int_or_none(obj.get("pt")), markets, runners,
+                       obj.get("initialClk") is not None))
+    return result
+
+
+def market_changes(rows):
+    result = []
+    for m in message_table(rows).values():
+        obj = m["obj"]
+        token, pt, img = _token(obj), _int_or_none(obj.get("pt")), obj.get("initialClk") is not None
+        for e in obj["mc"]:
+            if isinstance(e, dict):
+                rc = e.get("rc")
+                result.append((_text(e.get("id")), token, pt, img, len(rc) if isinstance(rc, list) else 0,
+                               e.get("marketDefinition") is not None))
+            else:
+                result.append((None, token, pt, img, 0, False))
+    return result
