@@ -8,6 +8,7 @@ from oddsflow.functions.json import (
     canonical_json,
     integer_member,
     is_single_object,
+    is_single_object_text,
     json_field,
     parse_document,
 )
@@ -23,7 +24,7 @@ from oddsflow.functions.time import (
 
 __all__ = [
     "as_of_epoch", "best_price", "canonical_json", "epoch_to_local", "format_start_time",
-    "integer_member", "is_single_object", "iso_to_epoch", "iso_to_timestamp", "json_field",
+    "integer_member", "is_single_object", "is_single_object_text", "iso_to_epoch", "iso_to_timestamp", "json_field",
     "ladder_field", "pad_ladder", "parse_document", "split_home_away", "split_trim",
     "to_id", "to_number",
 ]

@@ -31,7 +31,8 @@ def wrapped_document(text: Column | str) -> Column:
 def is_single_object(text: Column | str, wrapped: Column | None = None) -> Column:
     """True when the text, ignoring surrounding JSON white space, is exactly one
     JSON object: not blank, not truncated, not two documents, not a bare value.
-    Objects with a repeated member name are not accepted."""
+    Use it where the parse ``wrapped`` is reused (a projection); in a filter
+    prefer ``is_single_object_text``, which needs no VARIANT."""
     t = _col(text)
     w = wrapped if wrapped is not None else wrapped_document(t)
     marker_intact = (
@@ -51,6 +52,21 @@ def is_single_object(text: Column | str, wrapped: Column | None = None) -> Colum
     )
 
 
+def is_single_object_text(text: Column | str) -> Column:
+    """The same test as ``is_single_object`` from two streaming scans and no
+    parse: ``[text]`` must hold one element, which fails for anything after the
+    first value except a closing bracket, and ``{"k":text}`` must be an object,
+    which fails for a closing bracket.  Suited to filters, where a VARIANT parse
+    would be repeated for every reference."""
+    t = _col(text)
+    return F.coalesce(
+        t.rlike(_STARTS_WITH_OBJECT)
+        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == F.lit(1))
+        & F.json_object_keys(F.concat(F.lit('{"k":'), t, F.lit("}"))).isNotNull(),
+        F.lit(False),
+    )
+
+
 def canonical_json(text: Column | str, wrapped: Column | None = None) -> Column:
     """Canonical text of the first JSON value: members sorted by name, no white
     space, numbers in shortest form (``37.40`` and ``37.4``, ``19`` and ``19.0``

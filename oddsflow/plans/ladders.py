@@ -105,12 +105,12 @@ def run_book_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def run_event_types(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sports offered, with the number of distinct bodies listing each."""
-    from oddsflow.functions.json import is_single_object, parse_document
+    from oddsflow.functions.json import is_single_object_text, parse_document
 
     session.prepare(spark)
     bodies = read_table(spark, root, SPORT_LINES).select("body")
     doc = parse_document(F.col("body"), schemas.SPORTS_BODY)
-    ok = bodies.filter(is_single_object(F.col("body")) & doc["result"].isNotNull())
+    ok = bodies.filter(is_single_object_text(F.col("body")) & doc["result"].isNotNull())
     rows = ok.select("body", F.explode(doc["result"]).alias("s"))
     return rows.select(
         F.col("s")["eventType"]["id"].alias("event_type_id"), F.col("s")["eventType"]["name"].alias("name"), "body"

@@ -7,10 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: epoch arithmetic and date formatting are in
-# UTC, and adaptive execution picks broadcast joins from measured sizes and
-# splits skewed join partitions (one market may carry a large share of ticks).
+# UTC; a JSON object that repeats a member name is still an object (the last
+# value wins), as in the JSON grammar; adaptive execution picks broadcast
+# joins from measured sizes and splits skewed join partitions (one market may
+# carry a large share of ticks).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsflow import schemas
-from oddsflow.functions.json import canonical_json, is_single_object, parse_document, wrapped_document
+from oddsflow.functions.json import (
+    canonical_json,
+    is_single_object,
+    is_single_object_text,
+    parse_document,
+    wrapped_document,
+)
 
 # Case-sensitive substrings that mark control and heartbeat messages.
 CONTROL_TOKENS = ("HEARTBEAT", "connection", "status")
@@ -85,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines that are not exactly one JSON object, text unchanged."""
-    flagged = lines.filter(~is_single_object(F.col("line")))
+    flagged = lines.filter(~is_single_object_text(F.col("line")))
     return distinct_lines(flagged.select("batch_id", "source_file", "line_no", "line"))
 
 

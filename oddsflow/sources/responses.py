@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsflow import schemas
-from oddsflow.functions.json import is_single_object, parse_document
+from oddsflow.functions.json import is_single_object_text, parse_document
 
 
 def parse_bodies(bodies: DataFrame, schema: str) -> DataFrame:
@@ -21,7 +21,7 @@ def parse_bodies(bodies: DataFrame, schema: str) -> DataFrame:
     return bodies.select(
         "batch_id", "source_file",
         parse_document(F.col("body"), schema).alias("doc"),
-        is_single_object(F.col("body")).alias("valid"),
+        is_single_object_text(F.col("body")).alias("valid"),
     ).withColumn("ok", F.col("valid") & F.col("doc")["result"].isNotNull())
 
 

@@ -12,10 +12,7 @@ from decimal import Decimal
 _WS = " \t\r\n"
 
 
-def _reject_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated member name")
+def _last_wins(pairs):
     return dict(pairs)
 
 
@@ -26,7 +23,7 @@ def single_object(text: str | None):
     s = text.strip(_WS)
     if not s.startswith("{"):
         return None
-    dec = json.JSONDecoder(object_pairs_hook=_reject_duplicates, parse_float=Decimal, parse_int=Decimal)
+    dec = json.JSONDecoder(object_pairs_hook=_last_wins, parse_float=Decimal, parse_int=Decimal)
     try:
         value, end = dec.raw_decode(s)
     except ValueError:

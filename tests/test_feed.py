@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import feed_frame
-from oddsflow.functions.json import is_single_object
+from oddsflow import session
+from oddsflow.functions.json import is_single_object, is_single_object_text
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.tables import FEED_LINES, read_table
@@ -49,10 +50,12 @@ def test_single_object_is_exact(spark):
         '{"a":1},{} ]{}', '{"a":{}}', '{"a":[{}, {}]}', '{ }', '{}', '[1,2]', '"x"', 'null', '',
         '{"a":', '{"a":1}}', '{"a":1},', '{"a":1}  x', '{"a":1,"a":2}', '{"a":"}"}', '\t{"a":"{}"}\n',
     ]
+    session.prepare(spark)
     df = spark.createDataFrame([(c,) for c in cases], "line string")
-    got = {r.line: r.ok for r in df.select("line", is_single_object(F.col("line")).alias("ok")).collect()}
-    for c in cases:
-        assert got[c] == (brute.single_object(c) is not None), c
+    got = df.select("line", is_single_object(F.col("line")).alias("ok"),
+                    is_single_object_text(F.col("line")).alias("scan")).collect()
+    for r in got:
+        assert r.ok == r.scan == (brute.single_object(r.line) is not None), r.line
 
 
 def test_golden_ticks(spark):
