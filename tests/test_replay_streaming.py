@@ -136,3 +136,18 @@ def test_waiting_ticks_join_when_their_catalogue_arrives(spark, data_dir, scratc
     key = ["mkt_id", "selection_id", "change_time", "image"]
     assert first < final.count()
     assert Counter(tuple(r) for r in final.select(*key).collect()) == Counter(tuple(r) for r in batch.select(*key).collect())
+
+
+def test_replayed_micro_batch_adds_nothing(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    lines = read_table(spark, root, FEED_LINES)
+    catalogue = read_table(spark, root, CATALOGUE_LINES)
+    ticks = feed_stream.new_ticks(spark, lines, 0, f"{scratch}/ticks")
+    feed_stream.wide_step(spark, ticks, 0, lambda: catalogue, scratch)
+    schema = wide.WIDE_SCHEMA + ", change_date date, epoch bigint"
+    once = Counter(tuple(r) for r in feed_stream.read_or_empty(spark, f"{scratch}/wide", schema).collect())
+    # The same micro-batch again, as after a failure before its commit.
+    again_ticks = feed_stream.new_ticks(spark, lines, 0, f"{scratch}/ticks")
+    feed_stream.wide_step(spark, again_ticks, 0, lambda: catalogue, scratch)
+    twice = Counter(tuple(r) for r in feed_stream.read_or_empty(spark, f"{scratch}/wide", schema).collect())
+    assert once == twice and sum(once.values()) > 0
