@@ -13,7 +13,7 @@ from oddsflow.functions.time import epoch_to_local
 from oddsflow.operators.joins import new_rows_only, one_row_per_key
 from oddsflow.plans.catalogue import AS_OF, market_info
 from oddsflow.plans.ticks import load_ticks
-from oddsflow.sources.sinks import append_table, in_partitions, read_or_empty, touched_partitions
+from oddsflow.sources.sinks import append_table, in_partitions, path_exists, read_or_empty, touched_partitions
 from oddsflow.sources.tables import CATALOGUE_LINES, read_table
 
 # Hours added to as_of, opendate and the tick time for display.
@@ -95,6 +95,10 @@ def append_new_rows(spark: SparkSession, ticks: DataFrame, info: DataFrame, targ
     size of the table.  The candidates are written to a staging table first:
     the anti join reads the target, which the append then changes."""
     candidates = with_partition(one_big_table(ticks, info, None, key, null_safe, dedupe_batch))
+    if not path_exists(spark, target):
+        # Nothing stored yet: every candidate is new.
+        append_table(candidates.select(*schemas.WIDE_COLUMNS, PARTITION), target, [PARTITION])
+        return candidates
     staged_path = f"{target}_staging/{uuid.uuid4().hex}"
     candidates.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)

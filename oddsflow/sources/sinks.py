@@ -64,3 +64,10 @@ def in_partitions(column: str, values: list) -> Column:
     if any(v is None for v in values):
         cond = cond | F.col(column).isNull()
     return cond
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (a file-system lookup, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
