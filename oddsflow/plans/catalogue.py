@@ -11,7 +11,7 @@ from oddsflow.operators.feed import distinct_markets
 from oddsflow.operators.joins import lookup
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.sources import responses
-from oddsflow.sources.sinks import materialize
+from oddsflow.sources.sinks import materialize, replace_table
 from oddsflow.sources.tables import CATALOGUE_LINES, FEED_LINES, MARKET_ATTRS, SPORT_LINES, read_table
 
 # Epoch seconds stamped on market info rows by the registered queries.
@@ -62,12 +62,20 @@ def dimension_rows(dimension: DataFrame) -> DataFrame:
     )
 
 
+def set_aside_errors(bodies: DataFrame, schema: str, path: str) -> None:
+    """Write the responses without a result list to an errors table."""
+    replace_table(responses.response_errors(bodies, schema), path)
+
+
 def run_market_info(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the market info table for the markets seen in the feed."""
+    """Replace the market info table for the markets seen in the feed; error
+    responses are set aside in their own table."""
     session.prepare(spark)
     work = session.new_work_dir(spark, "market_info")
+    catalogue = read_table(spark, root, CATALOGUE_LINES)
+    set_aside_errors(catalogue, schemas.CATALOGUE_BODY, f"{work}/catalogue_errors")
     ticks = odds_ticks(read_table(spark, root, FEED_LINES))
-    info = market_info(read_table(spark, root, CATALOGUE_LINES), ticks, AS_OF)
+    info = market_info(catalogue, ticks, AS_OF)
     return materialize(info, f"{work}/market_info")
 
 

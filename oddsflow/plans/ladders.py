@@ -44,12 +44,20 @@ def price_ladders(sport_lines: DataFrame, catalogue_lines: DataFrame, book_lines
 
 
 def run_price_ladders(spark: SparkSession, root: str) -> DataFrame:
-    """The price-ladder report."""
+    """The price-ladder report; error responses of the three inputs are set
+    aside in their own tables."""
+    from oddsflow.plans.catalogue import set_aside_errors
+
     session.prepare(spark)
-    return price_ladders(
-        read_table(spark, root, SPORT_LINES), read_table(spark, root, CATALOGUE_LINES),
-        read_table(spark, root, BOOK_LINES),
-    )
+    work = session.new_work_dir(spark, "price_ladders")
+    sports = read_table(spark, root, SPORT_LINES)
+    catalogue = read_table(spark, root, CATALOGUE_LINES)
+    books = read_table(spark, root, BOOK_LINES)
+    for name, bodies, schema in (("sport_errors", sports, schemas.SPORTS_BODY),
+                                 ("catalogue_errors", catalogue, schemas.CATALOGUE_BODY),
+                                 ("book_errors", books, schemas.BOOK_BODY)):
+        set_aside_errors(bodies, schema, f"{work}/{name}")
+    return price_ladders(sports, catalogue, books)
 
 
 def run_upcoming_markets(spark: SparkSession, root: str) -> DataFrame:

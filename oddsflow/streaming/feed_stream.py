@@ -29,6 +29,7 @@ from oddsflow.operators import feed as feed_ops
 from oddsflow.operators.joins import new_rows_only
 from oddsflow.plans.catalogue import AS_OF, latest_catalogue, market_info_from_latest
 from oddsflow.plans.wide import PARTITION, WIDE_SCHEMA, one_big_table, with_partition
+from oddsflow.functions.json import is_single_object_text
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.landing import LANDED_SCHEMA
 from oddsflow.sources.sinks import in_partitions, read_or_empty, touched_partitions
@@ -54,9 +55,20 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def quarantine(lines: DataFrame, epoch: int, path: str) -> None:
+    """Write this micro-batch's lines that are not one JSON object (blank lines
+    excepted, which landing already dropped) under partition ``epoch``."""
+    bad = lines.filter(~is_single_object_text(F.col("line"))).select(
+        "batch_id", "line", F.lit(epoch).cast("bigint").alias("epoch")
+    )
+    _overwrite_partitions(bad, path, ["epoch"])
+
+
 def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) -> DataFrame:
     """Ticks of this micro-batch's messages not stored by an earlier micro-batch,
-    written to the tick store under partition ``epoch``; returns them (cached)."""
+    written to the tick store under partition ``epoch``; returns them.  Lines
+    that are not one JSON object go to a quarantine beside the store."""
+    quarantine(lines, epoch, f"{store}_rejects")
     msgs = feed_src.distinct_messages(lines).withColumn("msg_key", F.sha2(F.col("canonical"), 256))
     ticks = feed_ops.ticks_from_messages(msgs, with_flag=True, carry=("msg_key",))
     ticks = ticks.withColumn("tick_day", F.to_date(F.timestamp_millis("timestamp")))

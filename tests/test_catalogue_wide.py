@@ -111,3 +111,23 @@ def test_upcoming_order_and_names(spark):
     assert order == ["1.200", "1.100", "1.500"]
     solo = ranked.filter(F.col("market_id") == "1.500").first()
     assert solo.home == "Solo Event" and solo.away is None
+
+
+def test_dimension_merge_batch_by_batch(spark, data_dir):
+    import os
+
+    from oddsflow.sources import responses
+    from oddsflow.sources.tables import CATALOGUE_LINES, read_table
+
+    lines = read_table(spark, os.path.join(data_dir, "odd"), CATALOGUE_LINES)
+    entries = responses.catalogue_entries(lines)
+    batches = sorted(r[0] for r in entries.select("batch_id").distinct().collect())[:5]
+    some = entries.filter(F.col("batch_id").isin(batches)).cache()
+    dim = some.limit(0).withColumn("market_id", F.col("entry")["marketId"])
+    for b in batches:
+        dim = cat_plans.merge_dimension(dim, some.filter(F.col("batch_id") == b)).cache()
+    stepwise = {tuple(r) for r in cat_plans.dimension_rows(dim).collect()}
+    at_once = {tuple(r) for r in cat_plans.dimension_rows(cat_plans.merge_dimension(some.limit(0), some)).collect()}
+    assert stepwise == at_once and stepwise
+    replayed = cat_plans.merge_dimension(dim, some.filter(F.col("batch_id") == batches[1]))
+    assert {tuple(r) for r in cat_plans.dimension_rows(replayed).collect()} == stepwise
