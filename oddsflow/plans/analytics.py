@@ -96,6 +96,23 @@ def odds_summary(ticks: DataFrame) -> DataFrame:
     )
 
 
+def price_moves(ticks: DataFrame) -> DataFrame:
+    """Per market runner and UTC day of publish time: the first and last best
+    back odds quoted that day and the move between them in percent.  Ties on
+    time go to the greater odds.  Shortening prices (negative moves) mark money
+    coming in, lengthening ones a drift."""
+    quoted = ticks.filter(F.col("timestamp").isNotNull() & F.col("batb_odds").isNotNull())
+    day = F.to_date(F.timestamp_millis("timestamp")).alias("day")
+    moves = quoted.groupBy("market_id", "id", day).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.min_by("batb_odds", F.struct(F.col("timestamp"), -F.col("batb_odds"))).alias("first_back"),
+        F.max_by("batb_odds", F.struct("timestamp", "batb_odds")).alias("last_back"),
+    )
+    return moves.withColumn(
+        "move_pct", F.lit(100.0) * (F.col("last_back") - F.col("first_back")) / F.col("first_back")
+    )
+
+
 def tick_spreads(ticks: DataFrame) -> DataFrame:
     """Back-lay spread of ticks quoting both sides; negative means crossed."""
     both = ticks.filter(F.col("batb_odds").isNotNull() & F.col("batl_odds").isNotNull())
@@ -130,6 +147,12 @@ def run_market_odds_summary(spark: SparkSession, root: str) -> DataFrame:
     return odds_summary(_ticks(spark, root))
 
 
+def run_runner_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Daily first-to-last back price move of every runner."""
+    session.prepare(spark)
+    return price_moves(_ticks(spark, root))
+
+
 def run_tick_spreads(spark: SparkSession, root: str) -> DataFrame:
     """Spread of every two-sided tick."""
     session.prepare(spark)

@@ -71,3 +71,20 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(9)
     ranked = global_rank(df, [F.col("k").asc()], "rank").collect()
     assert sorted((r.rank, r.k) for r in ranked) == [(i + 1, i) for i in range(5000)]
+
+
+def test_price_moves(odd_lines, flagged):
+    import datetime as dt
+
+    got = {(r.market_id, r.id, r.day): (r.quotes, r.first_back, r.last_back) for r in
+           analytics.price_moves(odds_ticks(odd_lines)).collect()}
+    groups: dict = {}
+    for t in flagged:
+        if t[2] is None or t[4] is None:
+            continue
+        day = dt.datetime.fromtimestamp(t[2] / 1000, dt.timezone.utc).date()
+        groups.setdefault((t[0], t[3], day), []).append((t[2], t[4]))
+    expected = {
+        k: (len(v), min(v, key=lambda x: (x[0], -x[1]))[1], max(v)[1]) for k, v in groups.items()
+    }
+    assert got == expected
