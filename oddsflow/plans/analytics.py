@@ -177,14 +177,18 @@ def run_subscribed_ticks(spark: SparkSession, root: str) -> DataFrame:
 def run_late_catalogue_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Markets whose ticks arrived before their first catalogue entry."""
     session.prepare(spark)
-    ticks = _ticks(spark, root, with_batch=True)
+    # Count ticks per market and batch first: the join then sees one row per
+    # (market, batch), however many ticks a busy market has.
+    per_batch = _ticks(spark, root, with_batch=True).groupBy("market_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     first = responses.catalogue_entries(read_table(spark, root, CATALOGUE_LINES)).groupBy(
         F.col("entry")["marketId"].alias("market_id")
     ).agg(F.min("batch_id").alias("first_catalogue"))
-    joined = ticks.join(first, "market_id").filter(F.col("batch_id") < F.col("first_catalogue"))
-    return joined.groupBy("market_id").agg(
-        F.count(F.lit(1)).alias("waiting_ticks"), F.first("first_catalogue").alias("first_catalogue")
-    )
+    joined = per_batch.join(first, "market_id").filter(F.col("batch_id") < F.col("first_catalogue"))
+    return joined.groupBy("market_id", "first_catalogue").agg(
+        F.sum("n").cast("bigint").alias("waiting_ticks")
+    ).select("market_id", "waiting_ticks", "first_catalogue")
 
 
 def run_approx_distinct_markets_per_day(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,44 @@ def test_price_moves(odd_lines, flagged):
         k: (len(v), min(v, key=lambda x: (x[0], -x[1]))[1], max(v)[1]) for k, v in groups.items()
     }
     assert got == expected
+
+
+def catalogue_first_batches(spark, data_dir):
+    from oddsflow.sources.tables import CATALOGUE_LINES
+
+    first: dict = {}
+    lines = read_table(spark, os.path.join(data_dir, "odd"), CATALOGUE_LINES)
+    for batch, body in lines.select("batch_id", "body").collect():
+        doc = brute.single_object(body)
+        if doc is None or not isinstance(doc.get("result"), list):
+            continue
+        for e in doc["result"]:
+            if isinstance(e, dict) and e.get("marketId") is not None:
+                m = e["marketId"]
+                first[m] = min(first.get(m, batch), batch)
+    return first
+
+
+def test_late_and_uncatalogued_markets(spark, data_dir, odd_lines):
+    rows = [tuple(r) for r in odd_lines.select("batch_id", "source_file", "line_no", "line").collect()]
+    ticks = brute.ticks(rows, with_batch=True)
+    first = catalogue_first_batches(spark, data_dir)
+    late: dict = {}
+    for t in ticks:
+        if t[0] in first and t[8] < first[t[0]]:
+            late[t[0]] = late.get(t[0], 0) + 1
+    got = {r.market_id: (r.waiting_ticks, r.first_catalogue)
+           for r in analytics.run_late_catalogue_ticks(spark, os.path.join(data_dir, "odd")).collect()}
+    assert got == {m: (n, first[m]) for m, n in late.items()}
+
+    from oddsflow.plans.catalogue import run_uncatalogued_markets
+
+    unknown: dict = {}
+    for t in ticks:
+        if t[0] not in first:
+            n, lo, hi = unknown.get(t[0], (0, None, None))
+            ts = [x for x in (lo, hi, t[2]) if x is not None]
+            unknown[t[0]] = (n + 1, min(ts) if ts else None, max(ts) if ts else None)
+    got = {r.market_id: (r.ticks, r.first_ms, r.last_ms)
+           for r in run_uncatalogued_markets(spark, os.path.join(data_dir, "odd")).collect()}
+    assert got == unknown
