@@ -13,10 +13,17 @@ from oddsflow.sources.tables import CHECK_HISTORY, read_table
 
 
 def stored_wide(spark: SparkSession, root: str, purpose: str) -> DataFrame:
-    """The wide table of the landed inputs, written once so that several checks
-    can read it without recomputing it."""
+    """The wide table of the landed inputs, written once (from a stored tick
+    table) so that several checks can read it without recomputing it."""
+    from oddsflow.plans.catalogue import AS_OF, market_info
+    from oddsflow.plans.ticks import load_ticks
+    from oddsflow.plans.wide import one_big_table
+    from oddsflow.sources.tables import CATALOGUE_LINES
+
     work = session.new_work_dir(spark, purpose)
-    return materialize(wide_table(spark, root), f"{work}/wide")
+    ticks = load_ticks(spark, root, work)
+    info = market_info(read_table(spark, root, CATALOGUE_LINES), ticks, AS_OF)
+    return materialize(one_big_table(ticks, info), f"{work}/wide")
 
 
 def quality_report(wide: DataFrame, history: DataFrame) -> DataFrame:

@@ -145,6 +145,17 @@ def distinct_messages(lines: DataFrame, first_line: bool = False, all_batches: b
     return parsed
 
 
+def data_batches(lines: DataFrame) -> DataFrame:
+    """Batch ids holding at least one data message (a line that is one JSON
+    object with an array ``mc``).  One narrow row per batch leaves the
+    aggregation, and the test is its output, so it is not re-evaluated below
+    the parse."""
+    cand = with_validity(lines.filter(may_hold_markets(F.col("line"))))
+    return cand.groupBy("batch_id").agg(F.bool_or("has_markets").alias("__data")).filter("__data").select(
+        "batch_id"
+    )
+
+
 def message_token(msg: Column) -> Column:
     """initialClk for a snapshot (image), else clk."""
     return F.coalesce(msg["initialClk"], msg["clk"])
