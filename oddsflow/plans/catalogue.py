@@ -200,7 +200,7 @@ def run_market_volume_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views) for the catalogue
+# Plain SQL (DuckDB, over the landed tables as views) for the catalogue
 # reports; each states the same result as its job in plain SQL.
 _CATALOGUE_ENTRIES_SQL = """
 WITH b AS (SELECT DISTINCT batch_id, source_file, body FROM catalogue_lines),

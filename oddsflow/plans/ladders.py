@@ -125,7 +125,7 @@ def run_event_types(spark: SparkSession, root: str) -> DataFrame:
     ).groupBy("event_type_id", "name").agg(F.count_distinct("body").alias("responses"))
 
 
-# Reference SQL (DuckDB, over the landed tables as views) for the book and
+# Plain SQL (DuckDB, over the landed tables as views) for the book and
 # sports reports; each states the same result as its job in plain SQL.
 _BOOK_ENTRIES_SQL = """
 WITH b AS (SELECT DISTINCT batch_id, source_file, body FROM book_lines),

@@ -142,7 +142,7 @@ def run_approx_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
                              approximate=True)
 
 
-# Reference SQL (DuckDB) for the last recorded checkpoint.
+# Plain SQL (DuckDB) for the last recorded checkpoint.
 PREVIOUS_STATS_SQL = """
 SELECT run_id, last_time, last_count FROM check_history
 ORDER BY run_id DESC, checked_at DESC LIMIT 1

@@ -153,7 +153,7 @@ def run_runner_field_values(spark: SparkSession, root: str) -> DataFrame:
     return unpivot_runner_fields(messages)
 
 
-# Reference SQL (DuckDB, over the landed tables as views) for the line-level
+# Plain SQL (DuckDB, over the landed tables as views) for the line-level
 # reports; each states the same result as the job above it in plain SQL.
 _VALID_LINES_SQL = """
 WITH l AS (SELECT DISTINCT batch_id, source_file, line_no, line FROM feed_lines),

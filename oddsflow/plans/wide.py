@@ -151,12 +151,12 @@ def run_named_runner_prices(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_one_big_table_reference_key(spark: SparkSession, root: str) -> DataFrame:
+def run_one_big_table_volume_key(spark: SparkSession, root: str) -> DataFrame:
     """The wide-table append keyed on market, matched volume and change time
     without NULL safety and without removing repeats within a load, run twice
     over the same input; returns the table after both runs."""
     session.prepare(spark)
-    work = session.new_work_dir(spark, "one_big_table_reference_key")
+    work = session.new_work_dir(spark, "one_big_table_volume_key")
     ticks = load_ticks(spark, root, work)
     info = market_info(read_table(spark, root, CATALOGUE_LINES), ticks, AS_OF)
     key = ("mkt_id", "total_matched", "change_time")

@@ -1,4 +1,4 @@
-"""Plain-Python reference computations used to check the Spark jobs.
+"""Plain-Python versions of the job definitions, used to check the Spark jobs.
 
 They follow the rules stated in the docstrings of the jobs directly, row by
 row, with no Spark involved.

@@ -81,7 +81,7 @@ def test_second_load_adds_nothing(spark, scratch):
     assert wide.read_wide(spark, target).count() == first == 5
 
 
-def test_reference_key_reinserts_on_volume_change(spark, scratch):
+def test_volume_key_reinserts_on_volume_change(spark, scratch):
     lines, catalogue = inputs(spark)
     ticks = odds_ticks(lines)
     info = cat_plans.market_info(catalogue, ticks, AS_OF)

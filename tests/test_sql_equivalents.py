@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with plain SQL stating the same result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def duck(root: str, sql: str):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_plain_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     job, sql = CASES[name]
     got = Counter(tuple(norm(v) for v in r) for r in job(spark, root).collect())
