@@ -151,3 +151,18 @@ def test_replayed_micro_batch_adds_nothing(spark, data_dir, scratch):
     feed_stream.wide_step(spark, again_ticks, 0, lambda: catalogue, scratch)
     twice = Counter(tuple(r) for r in feed_stream.read_or_empty(spark, f"{scratch}/wide", schema).collect())
     assert once == twice and sum(once.values()) > 0
+
+
+def test_interrupted_landing_is_replaced_not_kept(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    docs = landing.feed_documents(read_table(spark, root, FEED_LINES))
+    first = sorted(r[0] for r in docs.select("batch_id").distinct().collect())[0]
+    # A partial folder, as a run killed before its manifest append would leave.
+    partial = docs.filter(F.col("batch_id") == first).limit(1)
+    partial.select("value").write.mode("overwrite").option("lineSep", "\n").text(
+        f"{scratch}/feed/batch_id={first}"
+    )
+    landing.land_documents(spark, docs, scratch, "feed")
+    back = landing.read_landed(spark, scratch, "feed")
+    assert Counter(tuple(r) for r in back.select("batch_id", "value").collect()) == \
+        Counter(tuple(r) for r in docs.select("batch_id", "value").collect())
