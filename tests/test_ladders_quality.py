@@ -113,3 +113,18 @@ def test_quality_report_rows(spark):
     assert report["outliers_batb_odds"] == (False, 1)
     assert set(report) == {"row_growth", "freshness", "not_null", "duplicates", "market_id",
                            "epoch_range", "outliers_batb_odds"}
+
+
+def test_exact_quantiles_match_percentile(spark):
+    import random
+
+    random.seed(7)
+    values = [(random.choice([None, random.randint(0, 50) / 4.0, random.random() * 100]),) for _ in range(3000)]
+    df = spark.createDataFrame(values, "x double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = q.exact_quantiles(df, "x", probs).first()
+    want = df.agg(F.percentile("x", probs)).first()[0]
+    for i, w in enumerate(want):
+        assert abs(got[f"q{i}"] - w) < 1e-9
+    empty = q.exact_quantiles(df.filter("x < -1"), "x", [0.25]).first()
+    assert empty.q0 is None
