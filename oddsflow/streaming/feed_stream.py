@@ -88,9 +88,13 @@ def run_stream(spark: SparkSession, landed: str, checkpoint: str,
     """Run the feed stream until all landed files are processed, calling
     ``handle(lines, epoch)`` for every non-empty micro-batch."""
     def each(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        handle(batch, epoch)
+        # Several actions read the micro-batch; read its files once.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                handle(batch, epoch)
+        finally:
+            batch.unpersist()
 
     query = (
         read_feed_stream(spark, landed, max_files).writeStream
