@@ -312,3 +312,55 @@ SELECT json_extract_string(m, '$.competition.name') AS competition_name, open_da
   lists.runners_names, lists.runners_ids, total_matched
 FROM latest LEFT JOIN lists ON latest.market_id = lists.market_id
 """
+
+_TICK_MARKETS_CTE = """
+tick_lines AS (
+  SELECT DISTINCT line FROM feed_lines
+  WHERE coalesce(json_valid(trim(line, ' \t\r\n'))
+                 AND try(json_type(trim(line, ' \t\r\n'))) = 'OBJECT', false)
+),
+tick_markets AS (
+  SELECT DISTINCT json_extract_string(e, '$.id') AS market_id
+  FROM (SELECT unnest(CAST(json_extract(line, '$.mc') AS JSON[])) AS e FROM tick_lines
+        WHERE json_type(line, '$.mc') = 'ARRAY') x
+  WHERE json_type(e, '$.rc') = 'ARRAY' AND json_array_length(e, '$.rc') > 0
+)
+"""
+
+MARKET_INFO_SQL = _LATEST_CATALOGUE_SQL + "," + _TICK_MARKETS_CTE + f""",
+runners AS (
+  SELECT latest.*, unnest(CAST(json_extract(m, '$.runners') AS JSON[])) AS r
+  FROM latest WHERE market_id IN (SELECT market_id FROM tick_markets)
+)
+SELECT json_extract_string(m, '$.competition.name') AS competition_name,
+  CAST({AS_OF} AS BIGINT) AS as_of, open_date AS opendate,
+  json_extract_string(m, '$.eventType.name') AS eventtype_name, market_id AS mkt_id,
+  trim(json_extract_string(r, '$.runnerName'), ' ') AS runner_name,
+  CASE WHEN json_type(r, '$.selectionId') IN ('UBIGINT', 'BIGINT')
+       THEN CAST(CAST(json_extract(r, '$.selectionId') AS BIGINT) AS VARCHAR) END AS selection_id,
+  total_matched
+FROM runners
+"""
+
+_CHOSEN_SPORTS_CTE = """
+sport_ids AS (
+  SELECT DISTINCT json_extract_string(s, '$.eventType.id') AS event_type_id
+  FROM (
+    SELECT unnest(CAST(json_extract(body, '$.result') AS JSON[])) AS s FROM sport_lines
+    WHERE coalesce(json_valid(trim(body, ' \t\r\n'))
+                   AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false)
+      AND json_type(body, '$.result') = 'ARRAY'
+  ) x
+  WHERE json_extract_string(s, '$.eventType.name') IN ('Tennis', 'Cricket', 'Australian Rules')
+),
+chosen AS (
+  SELECT * FROM latest WHERE json_extract_string(m, '$.eventType.id') IN (SELECT event_type_id FROM sport_ids)
+)
+"""
+
+MARKETS_FOR_SPORTS_SQL = _LATEST_CATALOGUE_SQL + "," + _CHOSEN_SPORTS_CTE + """
+SELECT market_id, json_extract_string(m, '$.eventType.id') AS event_type_id,
+  json_extract_string(m, '$.eventType.name') AS event_type_name,
+  json_extract_string(m, '$.marketStartTime') AS market_start_time
+FROM chosen
+"""

@@ -9,6 +9,7 @@ from oddsflow import schemas, session
 from oddsflow.operators import books as bk
 from oddsflow.operators import catalogue as cat
 from oddsflow.operators.ranking import global_rank
+from oddsflow.plans import catalogue as catalogue_plans
 from oddsflow.plans.catalogue import latest_catalogue
 from oddsflow.sources import responses
 from oddsflow.sources.tables import BOOK_LINES, CATALOGUE_LINES, SPORT_LINES, read_table
@@ -207,3 +208,43 @@ SELECT json_extract_string(s, '$.eventType.id') AS event_type_id,
        count(DISTINCT body) AS responses
 FROM e GROUP BY 1, 2
 """
+
+RUNNER_PRICES_SQL = _BOOK_ENTRIES_SQL + """,
+latest AS (
+  SELECT * FROM f WHERE market_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY batch_id DESC, source_file DESC, position DESC) = 1
+),
+r AS (
+  SELECT market_id, unnest(CAST(json_extract(m, '$.runners') AS JSON[])) AS r FROM latest
+),
+a AS (
+  SELECT market_id, r, coalesce(json_extract_string(r, '$.status') = 'ACTIVE', false) AS active FROM r
+)
+SELECT market_id,
+  CASE WHEN json_type(r, '$.selectionId') IN ('UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(r, '$.selectionId') AS BIGINT) END AS selection_id,
+  json_extract_string(r, '$.status') AS status, active,
+  CASE WHEN active THEN CAST(json_extract(r, '$.ex.availableToBack[0].price') AS DOUBLE) END AS best_back,
+  CASE WHEN active THEN CAST(json_extract(r, '$.ex.availableToLay[0].price') AS DOUBLE) END AS best_lay,
+  CAST(CASE WHEN active THEN coalesce(json_array_length(r, '$.ex.availableToBack'), 0) ELSE 0 END AS INTEGER) AS back_levels,
+  CAST(CASE WHEN active THEN coalesce(json_array_length(r, '$.ex.availableToLay'), 0) ELSE 0 END AS INTEGER) AS lay_levels
+FROM a
+"""
+
+# Markets of the chosen sports ranked by start time, in plain SQL.
+UPCOMING_MARKETS_SQL = catalogue_plans._LATEST_CATALOGUE_SQL + "," + catalogue_plans._CHOSEN_SPORTS_CTE + """,
+u AS (
+  SELECT market_id, m, try_cast(json_extract_string(m, '$.marketStartTime') AS TIMESTAMPTZ) AS start_ts,
+    json_extract_string(m, '$.event.name') AS event_name, total_matched
+  FROM chosen
+)
+SELECT market_id,
+  CAST(row_number() OVER (ORDER BY start_ts ASC NULLS LAST, market_id) AS INTEGER) AS start_rank,
+  strftime(start_ts, '%d/%m/%y %H:%M') AS market_start_time, total_matched,
+  json_extract_string(m, '$.competition.name') AS competition_name,
+  json_extract_string(m, '$.eventType.name') AS event_type_name,
+  CASE WHEN strpos(event_name, ' v ') > 0 THEN substr(event_name, 1, strpos(event_name, ' v ') - 1)
+       ELSE event_name END AS home,
+  CASE WHEN strpos(event_name, ' v ') > 0 THEN substr(event_name, strpos(event_name, ' v ') + 3) END AS away
+FROM u
+"""

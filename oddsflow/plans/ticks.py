@@ -210,3 +210,11 @@ SELECT batch_id, count(*) AS messages, count(*) FILTER (WHERE pt < ws) AS late,
        max(ws - pt) FILTER (WHERE pt < ws) AS max_late_ms
 FROM c GROUP BY batch_id
 """
+
+# Markets with ticks: ids of market changes carrying at least one runner
+# change, in lines that are one JSON object with an array mc.
+UNIQUE_MARKETS_SQL = _VALID_LINES_SQL + """
+SELECT DISTINCT json_extract_string(e, '$.id') AS market_id
+FROM (SELECT unnest(CAST(json_extract(line, '$.mc') AS JSON[])) AS e FROM h WHERE has_mc) x
+WHERE json_type(e, '$.rc') = 'ARRAY' AND json_array_length(e, '$.rc') > 0
+"""

@@ -31,6 +31,11 @@ CASES = {
     "home_selection": (ladders.run_home_selection, ladders.HOME_SELECTION_SQL),
     "event_types": (ladders.run_event_types, ladders.EVENT_TYPES_SQL),
     "previous_stats": (quality.run_previous_stats, quality.PREVIOUS_STATS_SQL),
+    "unique_markets": (ticks.run_unique_markets, ticks.UNIQUE_MARKETS_SQL),
+    "market_info": (catalogue.run_market_info, catalogue.MARKET_INFO_SQL),
+    "markets_for_sports": (catalogue.run_markets_for_sports, catalogue.MARKETS_FOR_SPORTS_SQL),
+    "upcoming_markets": (ladders.run_upcoming_markets, ladders.UPCOMING_MARKETS_SQL),
+    "runner_prices": (ladders.run_runner_prices, ladders.RUNNER_PRICES_SQL),
 }
 TABLES = ["feed_lines", "catalogue_lines", "book_lines", "sport_lines", "market_attrs", "check_history"]
 
