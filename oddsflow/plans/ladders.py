@@ -248,3 +248,79 @@ SELECT market_id,
   CASE WHEN strpos(event_name, ' v ') > 0 THEN substr(event_name, strpos(event_name, ' v ') + 3) END AS away
 FROM u
 """
+
+# The ladder report in plain SQL: liquid latest books, home runner ladders
+# padded to at least three levels, joined to chosen-sport catalogue markets.
+PRICE_LADDERS_SQL = """
+WITH cb AS (SELECT DISTINCT batch_id, source_file, body FROM catalogue_lines),
+cok AS (
+  SELECT batch_id, source_file, CAST(json_extract(body, '$.result') AS JSON[]) AS res FROM cb
+  WHERE coalesce(json_valid(trim(body, ' \t\r\n')) AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false)
+    AND json_type(body, '$.result') = 'ARRAY'
+),
+ce AS (SELECT batch_id, source_file, generate_subscripts(res, 1) - 1 AS position, unnest(res) AS m FROM cok),
+clatest AS (
+  SELECT *, json_extract_string(m, '$.marketId') AS market_id FROM ce
+  WHERE json_extract_string(m, '$.marketId') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY json_extract_string(m, '$.marketId')
+                             ORDER BY batch_id DESC, source_file DESC, position DESC) = 1
+),
+sport_ids AS (
+  SELECT DISTINCT json_extract_string(s, '$.eventType.id') AS event_type_id
+  FROM (
+    SELECT unnest(CAST(json_extract(body, '$.result') AS JSON[])) AS s FROM sport_lines
+    WHERE coalesce(json_valid(trim(body, ' \t\r\n')) AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false)
+      AND json_type(body, '$.result') = 'ARRAY'
+  ) x
+  WHERE json_extract_string(s, '$.eventType.name') IN ('Tennis', 'Cricket', 'Australian Rules')
+),
+markets AS (
+  SELECT market_id, m FROM clatest
+  WHERE json_extract_string(m, '$.eventType.id') IN (SELECT event_type_id FROM sport_ids)
+),
+bb AS (SELECT DISTINCT batch_id, source_file, body FROM book_lines),
+bok AS (
+  SELECT batch_id, source_file, CAST(json_extract(body, '$.result') AS JSON[]) AS res FROM bb
+  WHERE coalesce(json_valid(trim(body, ' \t\r\n')) AND try(json_type(trim(body, ' \t\r\n'))) = 'OBJECT', false)
+    AND json_type(body, '$.result') = 'ARRAY'
+),
+be AS (SELECT batch_id, source_file, generate_subscripts(res, 1) - 1 AS position, unnest(res) AS m FROM bok),
+liquid AS (
+  SELECT json_extract_string(m, '$.marketId') AS market_id, m FROM be
+  WHERE json_extract_string(m, '$.marketId') IS NOT NULL
+    AND json_type(m, '$.totalMatched') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+    AND CAST(json_extract(m, '$.totalMatched') AS DOUBLE) > 10000.0
+  QUALIFY row_number() OVER (PARTITION BY json_extract_string(m, '$.marketId')
+                             ORDER BY batch_id DESC, source_file DESC, position DESC) = 1
+),
+home AS (
+  SELECT market_id, json_extract(m, '$.runners[0]') AS h FROM liquid
+  WHERE coalesce(json_type(m, '$.runners[0]'), 'NULL') <> 'NULL'
+),
+lad AS (
+  SELECT market_id,
+    coalesce(CAST(json_extract(h, '$.ex.availableToBack') AS JSON[]), []::JSON[]) AS back,
+    coalesce(CAST(json_extract(h, '$.ex.availableToLay') AS JSON[]), []::JSON[]) AS lay
+  FROM home
+),
+lv AS (SELECT market_id, back, lay, unnest(range(greatest(3, len(back), len(lay)))) AS level FROM lad)
+SELECT lv.market_id, CAST(level AS INTEGER) AS level,
+  CAST(json_extract(back[level + 1], '$.price') AS DOUBLE) AS backs,
+  CAST(json_extract(back[level + 1], '$.size') AS DOUBLE) AS backs_sizes,
+  CAST(json_extract(lay[level + 1], '$.price') AS DOUBLE) AS lays,
+  CAST(json_extract(lay[level + 1], '$.size') AS DOUBLE) AS lays_sizes,
+  strftime(try_cast(json_extract_string(markets.m, '$.marketStartTime') AS TIMESTAMPTZ), '%d/%m/%y %H:%M')
+    AS market_start_time,
+  CASE WHEN json_type(markets.m, '$.totalMatched') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(markets.m, '$.totalMatched') AS DOUBLE) END AS total_matched,
+  json_extract_string(markets.m, '$.competition.name') AS competition_name,
+  json_extract_string(markets.m, '$.eventType.name') AS event_type_name,
+  CASE WHEN strpos(json_extract_string(markets.m, '$.event.name'), ' v ') > 0
+       THEN substr(json_extract_string(markets.m, '$.event.name'), 1,
+                   strpos(json_extract_string(markets.m, '$.event.name'), ' v ') - 1)
+       ELSE json_extract_string(markets.m, '$.event.name') END AS home,
+  CASE WHEN strpos(json_extract_string(markets.m, '$.event.name'), ' v ') > 0
+       THEN substr(json_extract_string(markets.m, '$.event.name'),
+                   strpos(json_extract_string(markets.m, '$.event.name'), ' v ') + 3) END AS away
+FROM lv JOIN markets ON lv.market_id = markets.market_id
+"""

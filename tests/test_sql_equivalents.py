@@ -36,6 +36,7 @@ CASES = {
     "markets_for_sports": (catalogue.run_markets_for_sports, catalogue.MARKETS_FOR_SPORTS_SQL),
     "upcoming_markets": (ladders.run_upcoming_markets, ladders.UPCOMING_MARKETS_SQL),
     "runner_prices": (ladders.run_runner_prices, ladders.RUNNER_PRICES_SQL),
+    "price_ladders": (ladders.run_price_ladders, ladders.PRICE_LADDERS_SQL),
 }
 TABLES = ["feed_lines", "catalogue_lines", "book_lines", "sport_lines", "market_attrs", "check_history"]
 
