@@ -364,3 +364,31 @@ SELECT market_id, json_extract_string(m, '$.eventType.id') AS event_type_id,
   json_extract_string(m, '$.marketStartTime') AS market_start_time
 FROM chosen
 """
+
+# The merged market/runner dimension: every market's latest entry, one row per runner.
+MARKET_DIMENSION_UPSERT_SQL = _LATEST_CATALOGUE_SQL + """,
+runners AS (SELECT latest.*, unnest(CAST(json_extract(m, '$.runners') AS JSON[])) AS r FROM latest)
+SELECT market_id AS mkt_id,
+  CASE WHEN json_type(r, '$.selectionId') IN ('UBIGINT', 'BIGINT')
+       THEN CAST(CAST(json_extract(r, '$.selectionId') AS BIGINT) AS VARCHAR) END AS selection_id,
+  trim(json_extract_string(r, '$.runnerName'), ' ') AS runner_name,
+  json_extract_string(m, '$.competition.name') AS competition_name,
+  json_extract_string(m, '$.eventType.name') AS eventtype_name,
+  open_date AS opendate, total_matched, batch_id
+FROM runners
+"""
+
+# Market info through the delimited lists: split, trim and pair by index.
+MARKET_INFO_DELIMITED_SQL = "WITH " + _TICK_MARKETS_CTE + ", rl AS (" + MARKET_RUNNER_LISTS_SQL + ")" + f"""
+, parts AS (
+  SELECT *, list_transform(string_split(runners_names, '-verse-'), lambda x: trim(x, ' ')) AS names,
+            list_transform(string_split(runners_ids, '-'), lambda x: trim(x, ' ')) AS ids
+  FROM rl
+  WHERE runners_names IS NOT NULL AND runners_ids IS NOT NULL
+    AND mkt_id IN (SELECT market_id FROM tick_markets)
+),
+pairs AS (SELECT *, unnest(range(1, least(len(names), len(ids)) + 1)) AS i FROM parts)
+SELECT competition_name, CAST({AS_OF} AS BIGINT) AS as_of, opendate, eventtype_name, mkt_id,
+  names[i] AS runner_name, ids[i] AS selection_id, total_matched
+FROM pairs
+"""

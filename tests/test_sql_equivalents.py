@@ -37,6 +37,8 @@ CASES = {
     "upcoming_markets": (ladders.run_upcoming_markets, ladders.UPCOMING_MARKETS_SQL),
     "runner_prices": (ladders.run_runner_prices, ladders.RUNNER_PRICES_SQL),
     "price_ladders": (ladders.run_price_ladders, ladders.PRICE_LADDERS_SQL),
+    "market_dimension_upsert": (catalogue.run_market_dimension_upsert, catalogue.MARKET_DIMENSION_UPSERT_SQL),
+    "market_info_delimited": (catalogue.run_market_info_delimited, catalogue.MARKET_INFO_DELIMITED_SQL),
 }
 TABLES = ["feed_lines", "catalogue_lines", "book_lines", "sport_lines", "market_attrs", "check_history"]
 
