@@ -166,3 +166,24 @@ def test_interrupted_landing_is_replaced_not_kept(spark, data_dir, scratch):
     back = landing.read_landed(spark, scratch, "feed")
     assert Counter(tuple(r) for r in back.select("batch_id", "value").collect()) == \
         Counter(tuple(r) for r in docs.select("batch_id", "value").collect())
+
+
+def test_landing_report_counts_documents(spark, data_dir, scratch):
+    from oddsflow.plans.landing import land_raw_documents
+    from oddsflow.sources.tables import BOOK_LINES, SPORT_LINES
+
+    root = os.path.join(data_dir, "odd")
+    expected: Counter = Counter()
+    seen = set()
+    for r in read_table(spark, root, FEED_LINES).collect():
+        if r.line.strip(" \t\r\n") and (r.source_file, r.line_no) not in seen:
+            seen.add((r.source_file, r.line_no))
+            expected[("feed", r.batch_id)] += 1
+    for kind, table in (("catalogue", CATALOGUE_LINES), ("books", BOOK_LINES), ("sports", SPORT_LINES)):
+        files = {(r.source_file, r.batch_id) for r in read_table(spark, root, table).collect()}
+        for _sf, b in files:
+            expected[(kind, b)] += 1
+    report = land_raw_documents(spark, root, scratch)
+    assert {(r.kind, r.batch_id): r.documents for r in report.collect()} == dict(expected)
+    again = land_raw_documents(spark, root, scratch)
+    assert {(r.kind, r.batch_id): r.documents for r in again.collect()} == dict(expected)
