@@ -108,3 +108,40 @@ def test_ladder_levels_cut_to_depth(spark, levels):
     msgs = feed_src.distinct_messages(feed_frame(spark, [line, line]))
     got = limit_ladder(msgs, levels).collect()
     assert sorted(r.level for r in got) == list(range(levels))
+
+
+def test_single_object_on_random_text(spark):
+    import json
+    import random
+
+    rnd = random.Random(11)
+
+    def value(depth=0):
+        kinds = ["num", "str", "null", "bool"] + (["arr", "obj"] * 2 if depth < 3 else [])
+        k = rnd.choice(kinds)
+        if k == "num":
+            return rnd.choice([0, 19, -3, 37.4, 1.5e3, 2.50])
+        if k == "str":
+            return rnd.choice(["", "a", "}", "]", "{}", ",{}]", "v ", "é"])
+        if k == "null":
+            return None
+        if k == "bool":
+            return rnd.random() < 0.5
+        if k == "arr":
+            return [value(depth + 1) for _ in range(rnd.randint(0, 3))]
+        return {rnd.choice("abcmk"): value(depth + 1) for _ in range(rnd.randint(0, 3))}
+
+    suffixes = ["", "", "", " ", "\r", "]", "}", ",", ",{}]", ",{} ]", ",{}]{}", "{}", "x", " {\"a\":1}", ",0]"]
+    texts = []
+    for _ in range(3000):
+        doc = value() if rnd.random() < 0.2 else {rnd.choice("abcm"): value(1) for _ in range(rnd.randint(0, 4))}
+        text = json.dumps(doc, separators=(",", ":") if rnd.random() < 0.5 else (", ", ": "))
+        if rnd.random() < 0.1:
+            text = text[: rnd.randint(0, len(text))]
+        texts.append(rnd.choice(["", " ", "\t"]) + text + rnd.choice(suffixes))
+    session.prepare(spark)
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    got = df.select("line", is_single_object(F.col("line")).alias("ok"),
+                    is_single_object_text(F.col("line")).alias("scan")).collect()
+    wrong = [r.line for r in got if not (r.ok == r.scan == (brute.single_object(r.line) is not None))]
+    assert wrong == []
