@@ -183,23 +183,42 @@ def run_market_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     return dimension_rows(merge_dimension(entries.limit(0), entries))
 
 
-def run_market_volume_history(spark: SparkSession, root: str) -> DataFrame:
-    """Matched volume of each market across its catalogue snapshots."""
+def volume_history(entries: DataFrame) -> DataFrame:
+    """Matched volume of each market entry with the previous entry's volume and
+    the change.  The lag runs per (market, capture day); the first entry of a
+    day takes the last entry of the market's previous day with entries, from a
+    window over one row per (market, day), so a market present in many
+    responses never gathers in one task."""
     from pyspark.sql import Window
 
-    session.prepare(spark)
-    entries = responses.catalogue_entries(read_table(spark, root, CATALOGUE_LINES), distinct_files=True)
     rows = entries.select(
         F.col("entry")["marketId"].alias("market_id"), "batch_id", "source_file", "position",
         F.col("entry")["totalMatched"].alias("total_matched"),
+    ).withColumn("__day", F.substring("batch_id", 1, 8))
+    order = ["batch_id", "source_file", "position"]
+    within = Window.partitionBy("market_id", "__day").orderBy(*order)
+    rows = rows.withColumn("__prev", F.lag("total_matched").over(within)).withColumn(
+        "__first", F.row_number().over(within) == 1
+    )
+    last_of_day = rows.groupBy("market_id", "__day").agg(
+        F.max_by("total_matched", F.struct(*order)).alias("__last")
     )
-    w = Window.partitionBy("market_id").orderBy("batch_id", "source_file", "position")
-    prev = F.lag("total_matched").over(w)
-    return rows.withColumn("previous", prev).withColumn(
-        "change", F.col("total_matched") - F.col("previous")
+    days = Window.partitionBy("market_id").orderBy("__day")
+    carry = last_of_day.withColumn("__carry", F.lag("__last").over(days)).select("market_id", "__day", "__carry")
+    joined = rows.join(carry, ["market_id", "__day"])
+    previous = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
+    return joined.select(
+        "market_id", "batch_id", "source_file", "position", "total_matched",
+        previous.alias("previous"), (F.col("total_matched") - previous).alias("change"),
     )
 
 
+def run_market_volume_history(spark: SparkSession, root: str) -> DataFrame:
+    """Matched volume of each market across its catalogue snapshots."""
+    session.prepare(spark)
+    entries = responses.catalogue_entries(read_table(spark, root, CATALOGUE_LINES), distinct_files=True)
+    return volume_history(entries)
+
 # Plain SQL (DuckDB, over the landed tables as views) for the catalogue
 # reports; each states the same result as its job in plain SQL.
 _CATALOGUE_ENTRIES_SQL = """
