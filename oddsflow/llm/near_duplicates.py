@@ -24,7 +24,7 @@ SHINGLE = 5
 TOKENS = 96
 TREES = 8
 CHOSEN = 2
-NODE_MOST = 1000
+NODE_MOST = 4000
 DEPTH_MOST = 10
 SLACK = 0.13
 
@@ -164,12 +164,12 @@ def candidate_links(sketches: DataFrame, threshold: float, trees: int = TREES, n
         elif large.isEmpty():
             break
         here = large.select("node", F.col("doc_id").alias("member")).join(
-            sketches, F.col("member") == F.col("doc_id")).select("doc_id", "tokens", "node")
+            sketches.hint("merge"), F.col("member") == F.col("doc_id")).select("doc_id", "tokens", "node")
     leaf = leaves[0]
     for more in leaves[1:]:
         leaf = leaf.unionByName(more)
     rows = leaf.withColumnRenamed("doc_id", "member").join(
-        sketches.select("doc_id", "tokens"), F.col("member") == F.col("doc_id")).select("node", "doc_id", "tokens")
+        sketches.select("doc_id", "tokens").hint("merge"), F.col("member") == F.col("doc_id")).select("node", "doc_id", "tokens")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n, "node").sortWithinPartitions("node").mapInArrow(
         _compare_nodes(threshold - SLACK), "a long, b long").distinct()
@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_most: int =
     confirmed in one task with their full sets, up to ``block_most`` documents;
     a larger group is cut into blocks, and every two blocks meet in a task of
     their own.  NULL texts and texts without words have no shingles and are
-    linked with nothing; an empty table gives no rows."""
+    linked with nothing; an empty table gives no rows.  Candidates grow with the
+    documents, so they are joined by sorting at every size, never broadcast."""
     texts = docs.select("doc_id", "text")
     sketches = stored(texts.mapInArrow(
         _sketch, "doc_id long, n_shingles long, digest binary, tokens array<int>"), "sketches")
@@ -244,7 +245,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_most: int =
     parted = parted.select("node", "component", "block", F.least("block", "other").alias("one"),
                            F.greatest("block", "other").alias("two"))
     checked = (
-        texts.join(parted, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", "one", "two", "block")
+        texts.hint("merge").join(parted, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", "one", "two", "block")
         .groupBy("component", "one", "two").applyInPandas(_confirm(threshold), "a long, b long")
     )
     linked = components(checked)
