@@ -67,12 +67,16 @@ def is_single_object_text(text: Column | str) -> Column:
     )
 
 
+# A string, which stays as it is, or a whole number spelt with a fraction.
+_WHOLE_DOUBLE = r'("(?:[^"\\]++|\\.)*+")|(-?\d+)\.0+(?=[,\]}]|$)'
+
+
 def canonical_json(text: Column | str, wrapped: Column | None = None) -> Column:
     """Canonical text of the first JSON value: members sorted by name, no white
     space, numbers in shortest form (``37.40`` and ``37.4``, ``19`` and ``19.0``
-    spell alike).  Two documents that are equal as JSON values get equal text."""
+    spell alike, and so do ``100`` and ``1e2``).  Two documents that are equal as JSON values get equal text."""
     w = wrapped if wrapped is not None else wrapped_document(_col(text))
-    return F.to_json(F.try_variant_get(w, "$[0]", "variant"))
+    return F.regexp_replace(F.to_json(F.try_variant_get(w, "$[0]", "variant")), _WHOLE_DOUBLE, "$1$2")
 
 
 def parse_document(text: Column | str, schema: str) -> Column:

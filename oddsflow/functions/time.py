@@ -41,3 +41,10 @@ def epoch_to_local(epoch: Column | str, unit: str, hours: int) -> Column:
 def format_start_time(text: Column | str) -> Column:
     """ISO start time as ``dd/MM/yy HH:mm`` in UTC; NULL if it does not parse."""
     return F.date_format(iso_to_timestamp(text), "dd/MM/yy HH:mm")
+
+
+def utc_day(epoch_ms: Column | str) -> Column:
+    """UTC date of epoch milliseconds; NULL beyond the year 9999, where a value
+    was meant in a finer unit."""
+    ms = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
+    return F.when(F.abs(ms) < F.lit(253402300800000), F.to_date(F.timestamp_millis(ms)))

@@ -16,6 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each bucket's ``__carry`` to its rows; NULL keys match each other."""
+    carry = carry.select(*[F.col(k).alias(f"__key_{k}") for k in keys], "__carry")
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    return rows.join(carry, same, "left").drop(*[f"__key_{k}" for k in keys])
+
+
 def last_non_null(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
                   value: Column, name: str) -> DataFrame:
     """Add ``name``: the last non-NULL ``value`` at or before each row (ROWS
@@ -29,7 +36,7 @@ def last_non_null(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequen
     )
     across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("__carry", F.last("__last", ignorenulls=True).over(across)).drop("__last")
-    joined = tagged.join(carry, [*keys, bucket], "left")
+    joined = join_carry(tagged, carry, [*keys, bucket])
     return joined.withColumn(name, F.coalesce("__in", "__carry")).drop("__v", "__in", "__carry")
 
 
@@ -43,5 +50,5 @@ def running_max(df: DataFrame, keys: Sequence[str], bucket: str, order: str,
     per_bucket = tagged.groupBy(*keys, bucket).agg(F.max("__v").alias("__bmax"))
     across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("__carry", F.max("__bmax").over(across)).drop("__bmax")
-    joined = tagged.join(carry, [*keys, bucket], "left")
+    joined = join_carry(tagged, carry, [*keys, bucket])
     return joined.withColumn(name, F.greatest("__in", "__carry")).drop("__v", "__in", "__carry")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsflow import session
 from oddsflow.operators.catalogue import subscribed_markets
+from oddsflow.functions.time import utc_day
 from oddsflow.operators.ranking import top_k
 from oddsflow.operators.scan import last_non_null, running_max
 from oddsflow.plans.ticks import odds_ticks
@@ -49,8 +50,8 @@ def odds_at(ticks: DataFrame, at_ms: int) -> DataFrame:
 
 def book_percentage(prices: DataFrame) -> DataFrame:
     """Overround per market: 100 times the sum of 1 / best back odds over the
-    runners that have one."""
-    priced = prices.filter(F.col("back_odds").isNotNull())
+    runners that have one.  A price of 0 offers nothing and does not count."""
+    priced = prices.filter(F.col("back_odds") > 0)
     return priced.groupBy("market_id").agg(
         F.count(F.lit(1)).alias("priced_runners"),
         (F.lit(100.0) * F.sum(F.lit(1.0) / F.col("back_odds"))).alias("book_percentage"),
@@ -100,16 +101,16 @@ def price_moves(ticks: DataFrame) -> DataFrame:
     """Per market runner and UTC day of publish time: the first and last best
     back odds quoted that day and the move between them in percent.  Ties on
     time go to the greater odds.  Shortening prices (negative moves) mark money
-    coming in, lengthening ones a drift."""
+    coming in, lengthening ones a drift.  There is no move from a price of 0."""
     quoted = ticks.filter(F.col("timestamp").isNotNull() & F.col("batb_odds").isNotNull())
-    day = F.to_date(F.timestamp_millis("timestamp")).alias("day")
+    day = utc_day("timestamp").alias("day")
     moves = quoted.groupBy("market_id", "id", day).agg(
         F.count(F.lit(1)).alias("quotes"),
         F.min_by("batb_odds", F.struct(F.col("timestamp"), -F.col("batb_odds"))).alias("first_back"),
         F.max_by("batb_odds", F.struct("timestamp", "batb_odds")).alias("last_back"),
     )
     return moves.withColumn(
-        "move_pct", F.lit(100.0) * (F.col("last_back") - F.col("first_back")) / F.col("first_back")
+        "move_pct", F.try_divide(F.lit(100.0) * (F.col("last_back") - F.col("first_back")), F.col("first_back"))
     )
 
 
@@ -195,7 +196,7 @@ def run_approx_distinct_markets_per_day(spark: SparkSession, root: str) -> DataF
     """Distinct markets quoted per UTC day, estimated with a mergeable sketch."""
     session.prepare(spark)
     ticks = _ticks(spark, root).filter(F.col("timestamp").isNotNull())
-    day = F.to_date(F.timestamp_millis("timestamp"))
+    day = utc_day("timestamp")
     return ticks.groupBy(day.alias("day")).agg(
         F.approx_count_distinct("market_id", rsd=0.01).alias("markets")
     )

@@ -9,6 +9,7 @@ from oddsflow import schemas, session
 from oddsflow.operators import catalogue as cat
 from oddsflow.operators.feed import distinct_markets
 from oddsflow.operators.joins import lookup
+from oddsflow.operators.scan import join_carry
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.sources import responses
 from oddsflow.sources.sinks import materialize, replace_table
@@ -205,7 +206,7 @@ def volume_history(entries: DataFrame) -> DataFrame:
     )
     days = Window.partitionBy("market_id").orderBy("__day")
     carry = last_of_day.withColumn("__carry", F.lag("__last").over(days)).select("market_id", "__day", "__carry")
-    joined = rows.join(carry, ["market_id", "__day"])
+    joined = join_carry(rows, carry, ["market_id", "__day"])
     previous = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
     return joined.select(
         "market_id", "batch_id", "source_file", "position", "total_matched",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow import schemas, session
+from oddsflow.functions.time import utc_day
 from oddsflow.operators import feed as feed_ops
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.sinks import materialize, replace_table
@@ -31,7 +32,7 @@ def odds_ticks(lines: DataFrame, grain: str = "runner", with_flag: bool = False,
 
 def tick_day(ticks: DataFrame) -> DataFrame:
     """Add ``tick_day``, the UTC date of the epoch-ms ``timestamp``."""
-    return ticks.withColumn("tick_day", F.to_date(F.timestamp_millis("timestamp")))
+    return ticks.withColumn("tick_day", utc_day("timestamp"))
 
 
 def store_ticks(ticks: DataFrame, path: str) -> DataFrame:

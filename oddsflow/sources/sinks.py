@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -28,20 +27,19 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when it does not
     exist yet (a missing target means empty)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path`` and return the stored table with the same columns.
 
     Cuts the lineage so a result used twice is computed once, and leaves a
-    table a later run can read."""
-    cols = df.columns
+    table a later run can read.  It is read with the frame's schema, as an empty
+    partitioned table holds no file to take one from."""
     replace_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path).select(*cols)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -13,24 +13,20 @@ SPORT_LINES = "sport_lines"
 MARKET_ATTRS = "market_attrs"
 CHECK_HISTORY = "check_history"
 
+# Setting that names how many partitions to spread the landed JSON text over.
+INPUT_PARTITIONS = "spark.oddsflow.inputPartitions"
+
 # Tables whose rows carry JSON text that every job parses.
 PARSED_TABLES = frozenset({FEED_LINES, CATALOGUE_LINES, BOOK_LINES})
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table ``<root>/<name>.parquet``.
 
-    Parquet splits at row-group boundaries, so a table written as one large
-    row group is read by one task.  With ``spread`` such an input is
-    redistributed over the session's default parallelism before the
-    CPU-heavy parsing; an input that already has at least that many splits,
-    as any large table does, is left as it is and costs no shuffle.  By
-    default only the tables of landed JSON text are spread."""
+    Parquet splits at row-group boundaries, so a table written as one row group
+    is parsed by one task.  Whoever runs the jobs on such files can set
+    ``spark.oddsflow.inputPartitions`` to spread the tables of JSON text over that
+    many partitions first, at the cost of a shuffle."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread is None:
-        spread = name in PARSED_TABLES
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and name in PARSED_TABLES else df

@@ -30,6 +30,7 @@ from oddsflow.operators.joins import new_rows_only
 from oddsflow.plans.catalogue import AS_OF, latest_catalogue, market_info_from_latest
 from oddsflow.plans.wide import PARTITION, WIDE_SCHEMA, one_big_table, with_partition
 from oddsflow.functions.json import is_single_object_text
+from oddsflow.functions.time import utc_day
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.landing import LANDED_SCHEMA
 from oddsflow.sources.sinks import in_partitions, read_or_empty, touched_partitions
@@ -71,7 +72,7 @@ def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) ->
     quarantine(lines, epoch, f"{store}_rejects")
     msgs = feed_src.distinct_messages(lines).withColumn("msg_key", F.sha2(F.col("canonical"), 256))
     ticks = feed_ops.ticks_from_messages(msgs, with_flag=True, carry=("msg_key",))
-    ticks = ticks.withColumn("tick_day", F.to_date(F.timestamp_millis("timestamp")))
+    ticks = ticks.withColumn("tick_day", utc_day("timestamp"))
     ticks = ticks.persist()
     days = touched_partitions(ticks, "tick_day")
     seen = read_or_empty(spark, store, TICK_STORE_SCHEMA).filter(
@@ -116,6 +117,8 @@ def stream_ticks(spark: SparkSession, landed: str, store: str, checkpoint: str,
 # Pending ticks are bucketed by market so a retry reads only the buckets of
 # the markets it retries.
 PENDING_BUCKETS = 64
+# Epochs above this belong to the retries after a stream has caught up.
+FINAL_EPOCHS = 2**40
 PENDING_SCHEMA = (
     "market_id string, image string, timestamp bigint, id string, batb_odds double, "
     "batb_amount double, batl_odds double, batl_amount double, bucket int, epoch bigint"
@@ -150,7 +153,7 @@ def changed_markets(spark: SparkSession, current: DataFrame, store: str, epoch:
 def waiting_ticks(spark: SparkSession, pending: str, epoch: int, markets: DataFrame | None) -> DataFrame:
     """Stored ticks that waited for a catalogue entry, for ``markets`` only
     (reading just their buckets), or all of them when ``markets`` is None."""
-    stored = read_or_empty(spark, pending, PENDING_SCHEMA).filter(F.col("epoch") < F.lit(epoch))
+    stored = read_or_empty(spark, pending, PENDING_SCHEMA).filter(F.col("epoch") != F.lit(epoch))
     if markets is not None:
         buckets = touched_partitions(markets.select(_bucket(F.col("market_id")).alias("bucket")), "bucket")
         stored = stored.filter(in_partitions("bucket", buckets)).join(markets, "market_id", "left_semi")
@@ -164,15 +167,15 @@ def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Call
     catalogue; new keys are appended and this batch's unmatched ticks wait."""
     target, pending, sets = f"{work}/wide", f"{work}/pending", f"{work}/runner_sets"
     latest = latest_catalogue(catalogue()).persist()
-    changed = changed_markets(spark, runner_sets(latest), sets, epoch)
-    retry = waiting_ticks(spark, pending, epoch, None if retry_all else changed)
+    changed = None if retry_all else changed_markets(spark, runner_sets(latest), sets, epoch)
+    retry = waiting_ticks(spark, pending, epoch, changed)
     fresh = ticks.select(*schemas.TICK_COLUMNS)
     cand = fresh.unionByName(retry).persist()
     info = market_info_from_latest(latest, cand, as_of).persist()
     rows = with_partition(one_big_table(cand, info)).persist()
     days = touched_partitions(rows, PARTITION)
     existing = read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").filter(
-        (F.col("epoch") < F.lit(epoch)) & in_partitions(PARTITION, days)
+        (F.col("epoch") != F.lit(epoch)) & in_partitions(PARTITION, days)
     )
     new = new_rows_only(rows, existing, schemas.WIDE_KEY).withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(new.select(*schemas.WIDE_COLUMNS, PARTITION, "epoch"), target, [PARTITION, "epoch"])
@@ -193,15 +196,16 @@ def stream_wide_table(spark: SparkSession, landed: str, catalogue: Callable[[],
     runner list changes, and all of them once more after the stream has
     caught up.  Returns the wide table."""
     store = f"{work}/ticks"
-    last = {"epoch": -1}
 
     def handle(batch: DataFrame, epoch: int) -> None:
         wide_step(spark, new_ticks(spark, batch, epoch, store), epoch, catalogue, work, as_of)
-        last["epoch"] = max(last["epoch"], epoch)
 
     run_stream(spark, landed, f"{work}/checkpoint", handle, max_files)
-    stored = read_or_empty(spark, f"{work}/pending", PENDING_SCHEMA).agg(F.max("epoch")).first()[0]
-    final_epoch = max(last["epoch"], stored if stored is not None else -1) + 1
+    # Rows of a final retry get an epoch that neither a micro-batch nor an
+    # earlier retry has, so that nothing stored is ever replaced.
+    stored = read_or_empty(spark, f"{work}/wide", WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").agg(
+        F.max("epoch")).first()[0]
+    final_epoch = max(FINAL_EPOCHS, stored if stored is not None else 0) + 1
     empty = spark.createDataFrame([], ", ".join(PENDING_SCHEMA.split(", ")[:8]))
     wide_step(spark, empty, final_epoch, catalogue, work, as_of, retry_all=True)
     return read_or_empty(spark, f"{work}/wide", WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").select(
