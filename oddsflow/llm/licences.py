@@ -137,7 +137,7 @@ def detect(words: str, present: set[str]) -> tuple[list[tuple[int, str]], list[t
     reach: dict[int, int] = {}
     for priority, start, end, weight, label in sorted(matches, key=lambda m: (m[1], -m[2], m[0])):
         if not any(p < priority and far >= end for p, far in reach.items()):
-            accepted.append((word_at(start), word_at(end) - 0, weight, label))
+            accepted.append((word_at(start), word_at(end), weight, label))
         reach[priority] = max(end, reach.get(priority, 0))
     return sorted(base), accepted
 
