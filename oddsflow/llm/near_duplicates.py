@@ -76,9 +76,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest[full, 1] = np.add.reduceat(wh.mix(sets ^ _FACTORS[1, 1]), begins)
             values = pa.array(tokens.view(np.int32).ravel())
             offsets = pa.array(np.arange(n + 1, dtype=np.int32) * TOKENS)
+            codes = pa.array([c.tobytes() for c in tokens.astype(np.uint8)])
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(first, n), pa.array(size.astype(np.int64)), pa.array([d.tobytes() for d in digest]),
-                 pa.ListArray.from_arrays(offsets, values)], ["doc_id", "n_shingles", "digest", "tokens"])
+                 pa.ListArray.from_arrays(offsets, values), codes], ["doc_id", "n_shingles", "digest", "tokens", "codes"])
 
 
 def _spanning(a: np.ndarray, b: np.ndarray, label: np.ndarray, low: int, high: int) -> list[tuple[int, int]]:
@@ -96,9 +97,10 @@ def _spanning(a: np.ndarray, b: np.ndarray, label: np.ndarray, low: int, high: i
 def _compare_nodes(least: float):
     """Per node (rows come sorted by node), links between documents whose
     signatures agree in at least ``least`` of their tokens; only links that
-    join parts not yet connected are returned."""
+    join parts not yet connected are returned.  Tokens are compared by one byte
+    each: equal tokens always agree, different ones in one case of 256."""
 
-    def links(node: np.ndarray, doc: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    def links(node: np.ndarray, doc: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
         n, found = len(node), []
         label = np.arange(n)
         begin, end = np.searchsorted(node, node), np.searchsorted(node, node, side="right")
@@ -111,7 +113,7 @@ def _compare_nodes(least: float):
             open_rows = rows[label[rows] != label[rows + step]]
             for at in range(0, len(open_rows), 20_000):
                 x = open_rows[at: at + 20_000]
-                x = x[(tokens[x] == tokens[x + step]).sum(1) >= least * TOKENS]
+                x = x[(codes[x] == codes[x + step]).sum(1) >= least * TOKENS]
                 for i in x.tolist():
                     found += _spanning(np.array([i]), np.array([i + step]), label, begin[i], end[i])
             step += 1
@@ -124,7 +126,7 @@ def _compare_nodes(least: float):
             if not batch.num_rows:
                 continue
             now = (batch.column(0).to_numpy(), batch.column(1).to_numpy(),
-                   batch.column(2).flatten().to_numpy().reshape(-1, TOKENS))
+                   np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS))
             if rest is not None:
                 now = tuple(np.concatenate(x) for x in zip(rest, now, strict=True))
             cut = int(np.searchsorted(now[0], now[0][-1]))  # the last node may go on in the next batch
@@ -164,12 +166,12 @@ def candidate_links(sketches: DataFrame, threshold: float, trees: int = TREES, n
         elif large.isEmpty():
             break
         here = large.select("node", F.col("doc_id").alias("member")).join(
-            sketches.hint("merge"), F.col("member") == F.col("doc_id")).select("doc_id", "tokens", "node")
+            sketches.select("doc_id", "tokens").hint("merge"), F.col("member") == F.col("doc_id")).select("doc_id", "tokens", "node")
     leaf = leaves[0]
     for more in leaves[1:]:
         leaf = leaf.unionByName(more)
     rows = leaf.withColumnRenamed("doc_id", "member").join(
-        sketches.select("doc_id", "tokens").hint("merge"), F.col("member") == F.col("doc_id")).select("node", "doc_id", "tokens")
+        sketches.select("doc_id", "codes").hint("merge"), F.col("member") == F.col("doc_id")).select("node", "doc_id", "codes")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n, "node").sortWithinPartitions("node").mapInArrow(
         _compare_nodes(threshold - SLACK), "a long, b long").distinct()
@@ -226,14 +228,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_most: int =
     documents, so they are joined by sorting at every size, never broadcast."""
     texts = docs.select("doc_id", "text")
     sketches = stored(texts.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, digest binary, tokens array<int>"), "sketches")
+        _sketch, "doc_id long, n_shingles long, digest binary, tokens array<int>, codes binary"), "sketches")
     firsts = sketches.where("n_shingles > 0").groupBy(F.col("digest").alias("same")).agg(F.min("doc_id").alias("first_id"))
     of_first = stored(sketches.select("doc_id", "n_shingles", "digest").join(
         firsts, F.col("digest") == F.col("same"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("first_id")),
         "firsts")
     distinct = of_first.where("doc_id = first_id and n_shingles > 0").select(F.col("doc_id").alias("own"))
-    distinct = stored(sketches.select("doc_id", "tokens").join(distinct, F.col("doc_id") == F.col("own"), "left_semi"),
+    distinct = stored(sketches.select("doc_id", "tokens", "codes").join(distinct, F.col("doc_id") == F.col("own"), "left_semi"),
                       "distinct")
     groups = stored(components(candidate_links(distinct, threshold)), "candidates")
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
