@@ -6,14 +6,12 @@ stays inside whole-stage code generation and works in batch and streaming.
 
 from oddsflow.functions.json import (
     canonical_json,
-    integer_member,
     is_single_object,
     is_single_object_text,
-    json_field,
     parse_document,
 )
 from oddsflow.functions.prices import best_price, ladder_field, pad_ladder
-from oddsflow.functions.text import split_home_away, split_trim, to_id, to_number
+from oddsflow.functions.text import split_home_away, split_trim
 from oddsflow.functions.time import (
     as_of_epoch,
     epoch_to_local,
@@ -24,7 +22,6 @@ from oddsflow.functions.time import (
 
 __all__ = [
     "as_of_epoch", "best_price", "canonical_json", "epoch_to_local", "format_start_time",
-    "integer_member", "is_single_object", "is_single_object_text", "iso_to_epoch", "iso_to_timestamp", "json_field",
+    "is_single_object", "is_single_object_text", "iso_to_epoch", "iso_to_timestamp",
     "ladder_field", "pad_ladder", "parse_document", "split_home_away", "split_trim",
-    "to_id", "to_number",
 ]

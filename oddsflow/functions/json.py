@@ -83,14 +83,3 @@ def parse_document(text: Column | str, schema: str) -> Column:
     """Read JSON text with a declared schema; a member of the wrong type is NULL
     on its own and does not void the rest of the document."""
     return F.from_json(_col(text), schema)
-
-
-def json_field(doc: Column | str, path: str, type_: str = "string") -> Column:
-    """Typed value at a JSON path of a VARIANT, NULL when absent or not castable."""
-    return F.try_variant_get(_col(doc), path, type_)
-
-
-def integer_member(text: Column | str, name: str) -> Column:
-    """A top-level member read as a 64-bit integer, NULL unless it is written as
-    an integer (strings, fractions and exponents give NULL)."""
-    return F.from_json(_col(text), f"`{name}` bigint")[name]

@@ -22,13 +22,3 @@ def split_home_away(event_name: Column | str) -> tuple[Column, Column]:
 def split_trim(text: Column | str, separator: str) -> Column:
     """Split on a literal separator and trim spaces from every piece."""
     return F.transform(F.split(_col(text), re.escape(separator)), lambda x: F.trim(x))
-
-
-def to_number(x: Column | str) -> Column:
-    """A price or amount as a double, NULL if it is not numeric."""
-    return _col(x).try_cast("double")
-
-
-def to_id(x: Column | str) -> Column:
-    """An id as decimal text."""
-    return _col(x).cast("string")

@@ -106,11 +106,3 @@ def books_for_markets(books: DataFrame, markets: DataFrame) -> DataFrame:
     """Books of the listed markets (one request per market, as a semi join)."""
     keyed = books.withColumn("market_id", F.col("entry")["marketId"])
     return keyed.join(markets.select("market_id").distinct(), "market_id", "left_semi")
-
-
-def concat_ladders(*frames: DataFrame) -> DataFrame:
-    """Stack ladder-row frames by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -172,20 +172,3 @@ def cap_catalogue(markets: DataFrame, n: int | None = 1000) -> DataFrame:
     if n is None:
         return markets
     return markets.orderBy("market_id").limit(n)
-
-
-def filter_catalogue(markets: DataFrame, attrs: DataFrame, market_types: Sequence[str] = HEAD_TO_HEAD,
-                     fields: Sequence[str] | None = None) -> DataFrame:
-    """Head-to-head markets with the event, competition, start time, sport and
-    runner field groups (or the given entry fields)."""
-    kept = filter_market_types(markets, attrs, market_types)
-    groups = fields or ("event", "competition", "marketStartTime", "eventType", "runners")
-    e = F.col("entry")
-    return kept.select("market_id", *[e[g].alias(g) for g in groups])
-
-
-def filter_subscription(markets: DataFrame, attrs: DataFrame, sport_ids: Sequence[str] = SUBSCRIBED_SPORT_IDS,
-                        market_types: Sequence[str] = HEAD_TO_HEAD, in_play: bool = True) -> DataFrame:
-    """Rows of ``markets`` (keyed by ``market_id``) whose market matches the
-    stream subscription."""
-    return markets.join(subscribed_markets(attrs, sport_ids, market_types, in_play), "market_id", "left_semi")

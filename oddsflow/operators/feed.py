@@ -167,14 +167,6 @@ def changes_except_images(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("msg")["initialClk"].isNull())
 
 
-def union_ticks(*frames: DataFrame) -> DataFrame:
-    """Stack tick frames by column name; repeats stay."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def sort_ticks(ticks: DataFrame, for_write: bool = False) -> DataFrame:
     """Order ticks by market for output, or only within partitions before a
     write (no global sort, no extra shuffle)."""

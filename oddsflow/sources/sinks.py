@@ -50,10 +50,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def touched_partitions(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column in ``df``: the partitions a write
-    of ``df`` touches.  One value per day, so the list stays small."""
+    of ``df`` touches.  Only for columns with a fixed number of values, such as
+    buckets; for days use ``in_span``."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+def in_span(df: DataFrame, column: str) -> Column:
+    """A static predicate on a partition column: between the smallest and the
+    greatest value in ``df``, or NULL.  Two values reach the driver however many
+    days a wrong publish time adds."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    return F.col(column).isNull() | F.col(column).between(F.lit(low), F.lit(high))
+
+
 def in_partitions(column: str, values: list) -> Column:
     """A static predicate on a partition column, so the scan lists only those
     partitions (NULL stands for the default partition)."""

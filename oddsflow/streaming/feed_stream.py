@@ -33,7 +33,7 @@ from oddsflow.functions.json import is_single_object_text
 from oddsflow.functions.time import utc_day
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.landing import LANDED_SCHEMA
-from oddsflow.sources.sinks import in_partitions, read_or_empty, touched_partitions
+from oddsflow.sources.sinks import in_partitions, in_span, read_or_empty, touched_partitions
 
 TICK_STORE_SCHEMA = (
     "market_id string, image string, timestamp bigint, id string, batb_odds double, "
@@ -74,9 +74,8 @@ def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) ->
     ticks = feed_ops.ticks_from_messages(msgs, with_flag=True, carry=("msg_key",))
     ticks = ticks.withColumn("tick_day", utc_day("timestamp"))
     ticks = ticks.persist()
-    days = touched_partitions(ticks, "tick_day")
     seen = read_or_empty(spark, store, TICK_STORE_SCHEMA).filter(
-        (F.col("epoch") < F.lit(epoch)) & in_partitions("tick_day", days)
+        (F.col("epoch") < F.lit(epoch)) & in_span(ticks, "tick_day")
     ).select("msg_key").distinct()
     fresh = ticks.join(seen, "msg_key", "left_anti").withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(fresh, store, ["tick_day", "epoch"])
@@ -173,9 +172,8 @@ def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Call
     cand = fresh.unionByName(retry).persist()
     info = market_info_from_latest(latest, cand, as_of).persist()
     rows = with_partition(one_big_table(cand, info)).persist()
-    days = touched_partitions(rows, PARTITION)
     existing = read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").filter(
-        (F.col("epoch") != F.lit(epoch)) & in_partitions(PARTITION, days)
+        (F.col("epoch") != F.lit(epoch)) & in_span(rows, PARTITION)
     )
     new = new_rows_only(rows, existing, schemas.WIDE_KEY).withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(new.select(*schemas.WIDE_COLUMNS, PARTITION, "epoch"), target, [PARTITION, "epoch"])
