@@ -24,12 +24,14 @@ def join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def last_non_null(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                  value: Column, name: str) -> DataFrame:
+                  value: Column, name: str, before: bool = False) -> DataFrame:
     """Add ``name``: the last non-NULL ``value`` at or before each row (ROWS
-    order ``order``) among rows sharing ``keys``."""
+    order ``order``) among rows sharing ``keys``; with ``before``, the row's own
+    value does not count."""
     order_cols = [F.col(c) for c in order]
     tagged = df.withColumn("__v", value)
-    within = Window.partitionBy(*keys, bucket).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*keys, bucket).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1 if before else 0)
     tagged = tagged.withColumn("__in", F.last("__v", ignorenulls=True).over(within))
     per_bucket = tagged.groupBy(*keys, bucket).agg(
         F.max_by("__v", F.when(F.col("__v").isNotNull(), F.struct(*order_cols))).alias("__last")

@@ -22,6 +22,12 @@ FEED_MESSAGE_LADDER_TEXT = (
     "mc array<struct<id: string, rc: array<struct<id: string, batb: string, batl: string>>>>"
 )
 
+# A message of the market-definition stream.
+DEFINITION_MESSAGE = (
+    "pt bigint, mc array<struct<id: string, marketDefinition: struct<status: string, version: bigint, "
+    "eventTypeId: string, runners: array<struct<id: string, status: string>>>>>"
+)
+
 # A market-catalogue response body.
 CATALOGUE_BODY = (
     "result array<struct<marketId: string, marketName: string, marketStartTime: string, "

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Landed input tables: feed lines, three kinds of response bodies, observed
+# Landed input tables: feed lines, market-definition lines, three kinds of response bodies, observed
 # market attributes and the quality-check history.
 FEED_LINES = "feed_lines"
+DEFINITION_LINES = "definition_lines"
 CATALOGUE_LINES = "catalogue_lines"
 BOOK_LINES = "book_lines"
 SPORT_LINES = "sport_lines"
@@ -17,7 +18,7 @@ CHECK_HISTORY = "check_history"
 INPUT_PARTITIONS = "spark.oddsflow.inputPartitions"
 
 # Tables whose rows carry JSON text that every job parses.
-PARSED_TABLES = frozenset({FEED_LINES, CATALOGUE_LINES, BOOK_LINES})
+PARSED_TABLES = frozenset({FEED_LINES, DEFINITION_LINES, CATALOGUE_LINES, BOOK_LINES})
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsflow import schemas
 from oddsflow.operators import feed as feed_ops
 from oddsflow.operators.joins import new_rows_only
+from oddsflow.operators.status import status_observations, status_periods
 from oddsflow.plans.catalogue import AS_OF, latest_catalogue, market_info_from_latest
 from oddsflow.plans.wide import PARTITION, WIDE_SCHEMA, one_big_table, with_partition
 from oddsflow.functions.json import is_single_object_text
@@ -43,13 +44,13 @@ TICK_STORE_SCHEMA = (
 MINUTE_SCHEMA = "market_id string, window_start timestamp, id string, ticks bigint, epoch bigint"
 
 
-def read_feed_stream(spark: SparkSession, landed: str, max_files: int | None = 500) -> DataFrame:
-    """Landed feed lines as a stream: ``batch_id`` and ``line``.  Lines split on
+def read_feed_stream(spark: SparkSession, landed: str, max_files: int | None = 500, kind: str = "feed") -> DataFrame:
+    """Landed lines of the price or the definition stream: ``batch_id`` and ``line``.  Lines split on
     ``\\n`` only, so text is read back exactly as landed."""
     reader = spark.readStream.schema(LANDED_SCHEMA).option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(f"{landed.rstrip('/')}/feed").select("batch_id", F.col("value").alias("line"))
+    return reader.text(f"{landed.rstrip('/')}/{kind}").select("batch_id", F.col("value").alias("line"))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -84,7 +85,7 @@ def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) ->
 
 
 def run_stream(spark: SparkSession, landed: str, checkpoint: str,
-               handle: Callable[[DataFrame, int], None], max_files: int | None = 500) -> None:
+               handle: Callable[[DataFrame, int], None], max_files: int | None = 500, kind: str = "feed") -> None:
     """Run the feed stream until all landed files are processed, calling
     ``handle(lines, epoch)`` for every non-empty micro-batch."""
     def each(batch: DataFrame, epoch: int) -> None:
@@ -97,7 +98,7 @@ def run_stream(spark: SparkSession, landed: str, checkpoint: str,
             batch.unpersist()
 
     query = (
-        read_feed_stream(spark, landed, max_files).writeStream
+        read_feed_stream(spark, landed, max_files, kind).writeStream
         .foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -240,3 +241,70 @@ def stream_tick_counts_per_minute(spark: SparkSession, landed: str, work: str,
 
     run_stream(spark, landed, f"{work}/checkpoint", handle, max_files)
     return minute_counts(spark, partials)
+
+
+OBSERVATION_SCHEMA = "market_id string, pt bigint, seen struct<version: bigint, status: string>, epoch bigint"
+
+
+def stream_status_periods(spark: SparkSession, landed: str, work: str, max_files: int | None = 500) -> DataFrame:
+    """Stream landed market definitions into a store of status observations and
+    return the status periods of all markets.  Observations merge by their
+    maximum, so repeated lines and replayed micro-batches change nothing."""
+    store = f"{work}/observations"
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        seen = status_observations(batch).select("market_id", "pt", "seen", F.lit(epoch).cast("bigint").alias("epoch"))
+        _overwrite_partitions(seen, store, ["epoch"])
+
+    run_stream(spark, landed, f"{work}/checkpoint", handle, max_files, "definitions")
+    stored = read_or_empty(spark, store, OBSERVATION_SCHEMA)
+    return status_periods(stored.groupBy("market_id", "pt").agg(F.max("seen").alias("seen")))
+
+
+CURRENT_SCHEMA = (
+    "market_id string, id string, image_ms bigint, updated_ms bigint, "
+    "back struct<timestamp: bigint, odds: double, amount: double>, "
+    "lay struct<timestamp: bigint, odds: double, amount: double>, epoch bigint"
+)
+
+
+def current_odds_step(lines: DataFrame, epoch: int, store: str) -> None:
+    """Per runner the latest snapshot, tick and price of each side in this
+    micro-batch.  All are maxima, so resent messages need no removal and a late
+    tick never replaces a newer price."""
+    ticks = feed_ops.ticks_from_messages(feed_src.distinct_messages(lines), with_flag=True)
+
+    def side(name: str) -> Column:
+        odds = F.col(f"{name}_odds")
+        return F.max(F.when(odds.isNotNull(), F.struct("timestamp", odds.alias("odds"), F.col(f"{name}_amount").alias("amount"))))
+
+    latest = ticks.filter(F.col("timestamp").isNotNull()).groupBy("market_id", "id").agg(
+        F.max(F.when(F.col("is_image"), F.col("timestamp"))).alias("image_ms"), F.max("timestamp").alias("updated_ms"),
+        side("batb").alias("back"), side("batl").alias("lay"),
+    )
+    _overwrite_partitions(latest.withColumn("epoch", F.lit(epoch).cast("bigint")), store, ["epoch"])
+
+
+def current_odds(spark: SparkSession, store: str) -> DataFrame:
+    """Current odds of every runner seen since its market's latest snapshot, with
+    the market's book percentage."""
+    runners = read_or_empty(spark, store, CURRENT_SCHEMA).groupBy("market_id", "id").agg(
+        *[F.max(c).alias(c) for c in ("image_ms", "updated_ms", "back", "lay")])
+    market = Window.partitionBy("market_id")
+    since = runners.withColumn("t0", F.max("image_ms").over(market)).filter("updated_ms >= t0")
+
+    def price(side: str, field: str) -> Column:
+        return F.when(F.col(side)["timestamp"] >= F.col("t0"), F.col(side)[field]).alias(f"{side}_{field}")
+
+    return since.select(
+        "market_id", "id", price("back", "odds"), price("back", "amount"), price("lay", "odds"), price("lay", "amount"),
+        "updated_ms",
+    ).withColumn("book_percentage", F.lit(100.0) * F.sum(
+        F.when(F.col("back_odds") > 0, F.lit(1.0) / F.col("back_odds"))).over(market))
+
+
+def stream_odds_at(spark: SparkSession, landed: str, work: str, max_files: int | None = 500) -> DataFrame:
+    """Stream landed feed files into the current odds of every runner."""
+    store = f"{work}/current_odds"
+    run_stream(spark, landed, f"{work}/checkpoint", lambda b, e: current_odds_step(b, e, store), max_files)
+    return current_odds(spark, store)
