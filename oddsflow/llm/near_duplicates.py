@@ -178,20 +178,22 @@ def candidate_links(sketches: DataFrame, threshold: float, trees: int = TREES, n
 
 
 def _confirm(threshold: float):
-    """Links on full sets between the documents of two blocks (or within one)."""
+    """Links on full sets between the rows that ask and all rows of the task,
+    as few as connect them; rows of one class count as connected."""
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [s for _, s, at in shingle_sets(pa.array(rows["text"])) for s in np.split(s, at[1:-1])]
-        ids, side = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
+        ids = rows["doc_id"].to_numpy()
         size = np.array([len(s) for s in sets])
         _, code = np.unique(np.concatenate(sets), return_inverse=True)
         owner = np.repeat(np.arange(len(sets)), size)
         order = np.argsort(code, kind="stable")
         posted, at = owner[order], np.searchsorted(code[order], np.arange(code.max() + 2))
         ends = np.cumsum(size)
-        label, found = np.arange(len(sets)), []
-        crossing = key[1] != key[2]
-        for i in range(len(sets)):
+        label, found = np.unique(rows["class"].to_numpy(), return_inverse=True)[1], []
+        for i in np.flatnonzero(rows["asks"].to_numpy()):
+            if (label == label[i]).all():
+                break
             own = code[ends[i] - size[i]: ends[i]]
             lengths = at[own + 1] - at[own]
             own = own[lengths > 1]
@@ -200,10 +202,7 @@ def _confirm(threshold: float):
             common = np.bincount(np.concatenate([posted[at[c]: at[c + 1]] for c in own]), minlength=len(sets))
             # Words that only this set has count in no intersection.
             linked = 100 * common >= round(100 * threshold) * (size + size[i] - common)
-            linked[: i + 1] = False
-            if crossing:
-                linked &= side != side[i]
-            hits = np.flatnonzero(linked)
+            hits = np.flatnonzero(linked & (label != label[i]))
             found += _spanning(np.full(len(hits), i), hits, label, 0, len(sets))
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
@@ -211,6 +210,52 @@ def _confirm(threshold: float):
     return run
 
 
+def confirmed_links(texts: DataFrame, groups: DataFrame, threshold: float, block_most: int) -> DataFrame:
+    """Links on full sets that connect the documents of each candidate group.
+
+    ``groups`` has ``node`` and ``component``.  A group of more than
+    ``block_most`` documents is cut into blocks.  First every block is compared
+    within itself and with some documents that all blocks of the group share, so
+    that a group of near copies becomes one class.  Then only documents outside
+    the group's largest class are compared with every block.  Two documents
+    stay uncompared only if they are connected already."""
+    sizes = groups.groupBy(F.col("component").alias("of")).agg(F.ceil(F.count("*") / block_most).cast("int").alias("blocks"))
+    members = stored(groups.join(sizes, F.col("component") == F.col("of")).select(
+        "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "blocks")
+
+    def compared(parts: DataFrame) -> DataFrame:
+        return stored(
+            texts.hint("merge").join(parts, F.col("doc_id") == F.col("node"))
+            .select("doc_id", "text", "class", "asks", "component", "one", "two")
+            .groupBy("component", "one", "two").applyInPandas(_confirm(threshold), "a long, b long"), "confirmed")
+
+    def numbers(n: str):
+        return F.sequence(F.lit(0), F.col(n) - 1)
+
+    shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit("shared")), 30 * F.col("blocks")) == 0)
+    links = compared(members.select(
+        "node", "component", F.col("node").alias("class"), F.lit(True).alias("asks"),
+        F.explode(F.when(shared, numbers("blocks")).otherwise(F.array("block"))).alias("one"), F.lit(0).alias("two")))
+    cut = members.where("blocks > 1")
+    if cut.isEmpty():
+        return links
+    joined = components(links).select(F.col("node").alias("linked"), F.col("component").alias("least"))
+    classed = stored(cut.join(joined, F.col("node") == F.col("linked"), "left").select(
+        "node", "component", "blocks", "block", F.coalesce("least", "node").alias("class")), "classes")
+    largest = classed.groupBy("component", "class").agg(F.count("*").alias("n")).groupBy(F.col("component").alias("of")).agg(
+        F.max(F.struct("n", "class")).alias("top"), F.sum("n").alias("all"))
+    largest = largest.select("of", F.col("top.class").alias("largest"), F.ceil(
+        (F.col("all") - F.col("top.n")) / block_most).cast("int").alias("rests")).where("rests > 0")
+    open_groups = classed.join(largest, F.col("component") == F.col("of"))
+    asking = open_groups.where("class <> largest").select(
+        "node", "component", "class", F.lit(True).alias("asks"), F.explode(numbers("blocks")).alias("one"),
+        F.pmod(F.xxhash64("node", F.lit("rest")), F.col("rests")).cast("int").alias("two"))
+    asked = open_groups.select(
+        "node", "component", "class", F.lit(False).alias("asks"), F.col("block").alias("one"),
+        F.explode(numbers("rests")).alias("two"))
+    return links.unionByName(compared(asking.unionByName(asked)))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_most: int = 1500) -> DataFrame:
     """Groups of documents whose shingle sets are similar (Jaccard index of
     ``threshold`` or more), directly or through others.
@@ -222,8 +267,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_most: int =
     Documents with equal sets are joined by a digest first and go on as one, so
     thousands of copies cost one comparison.  Candidates that hang together are
     confirmed in one task with their full sets, up to ``block_most`` documents;
-    a larger group is cut into blocks, and every two blocks meet in a task of
-    their own.  NULL texts and texts without words have no shingles and are
+    ``confirmed_links`` says how larger groups are cut.  NULL texts and texts without words have no shingles and are
     linked with nothing; an empty table gives no rows.  Candidates grow with the
     documents, so they are joined by sorting at every size, never broadcast."""
     texts = docs.select("doc_id", "text")
@@ -239,18 +283,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, block_most: int =
                       "distinct")
     groups = stored(components(candidate_links(distinct, threshold)), "candidates")
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    sizes = groups.groupBy(F.col("component").alias("of")).agg(F.ceil(F.count("*") / block_most).cast("int").alias("blocks"))
-    parted = groups.join(sizes, F.col("component") == F.col("of")).withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    parted = parted.select("node", "component", "block", F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    parted = parted.select("node", "component", "block", F.least("block", "other").alias("one"),
-                           F.greatest("block", "other").alias("two"))
-    checked = (
-        texts.hint("merge").join(parted, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", "one", "two", "block")
-        .groupBy("component", "one", "two").applyInPandas(_confirm(threshold), "a long, b long")
-    )
-    linked = components(checked)
+    linked = components(confirmed_links(texts, groups, threshold, block_most))
     return of_first.join(linked, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"),
         (F.col("doc_id") == F.coalesce("component", "first_id")).alias("kept"))
