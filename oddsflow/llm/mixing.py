@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from oddsflow.llm.common import read, running_total, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
-BINS = 1024
+LEAST_TURNS = 1024
 ROWS_PER_BUCKET = 5000
 
 
@@ -44,29 +46,31 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
         F.coalesce(F.least(F.col("full"), -fits["minus_level"] * F.col("weight")), F.col("full")).alias("target"))
 
 
-def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """The order in which sources supply blocks: ``(slot, source, turn)``.
+def schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
+    """The order in which sources supply blocks, ``(slot, source)``, from
+    ``(source, turns)``: how many blocks each should supply.
 
     Slot i stands at the fractional part of i times the golden ratio; the
-    source whose share of the cumulative targets covers that point supplies it.
-    Every stretch of the schedule thus holds each source nearly in proportion.
-    ``turn`` counts a source's slots from 0."""
+    source whose share of the cumulative turns covers that point supplies it.
+    Every stretch of the schedule thus holds each source nearly in proportion,
+    and over the whole of it a source is only a few turns off."""
+    slots = math.ceil(sources.agg(F.sum("turns")).first()[0] or 0)
+    # Points meet shares by equal bins, so this is an ordinary join.  No share is
+    # much smaller than a bin, so a bin meets few sources however many there are.
+    bins = max(1, slots // LEAST_TURNS)
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    whole = F.sum("target").over(Window.partitionBy())
-    shares = targets.where("target > 0").select(
+    whole = F.sum("turns").over(Window.partitionBy())
+    shares = sources.where("turns > 0").select(
         "source",
-        (F.coalesce(F.sum("target").over(by_name.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        (F.coalesce(F.sum("turns").over(by_name.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
          / whole).alias("low"),
-        (F.sum("target").over(by_name.rowsBetween(Window.unboundedPreceding, 0)) / whole).alias("high"))
-    # Points meet shares by equal bins, so this is an ordinary join.
+        (F.sum("turns").over(by_name.rowsBetween(Window.unboundedPreceding, 0)) / whole).alias("high"))
     binned = shares.withColumn("bin", F.explode(F.sequence(
-        F.floor(F.col("low") * BINS).cast("int"), F.floor(F.col("high") * BINS).cast("int"))))
+        F.floor(F.col("low") * bins), F.floor(F.col("high") * bins))))
     points = spark.range(slots).select(
         F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1.0).alias("point"))
-    points = points.withColumn("bin", F.floor(F.col("point") * BINS).cast("int"))
-    placed = points.join(binned, "bin").where("point >= low and point < high").select("slot", "source")
-    return running_total(placed, "source", F.floor(F.col("slot") / ROWS_PER_BUCKET), [F.col("slot")],
-                         F.lit(1), "turn")
+    points = points.withColumn("bin", F.floor(F.col("point") * bins))
+    return points.join(binned, "bin").where("point >= low and point < high").select("slot", "source")
 
 
 def mix_sources(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) -> DataFrame:
@@ -74,10 +78,12 @@ def mix_sources(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) ->
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
     ignored.  Each source's documents, in an order shuffled by hash, form one
-    stream of words that is cut into blocks of equal length (the total size
-    divided by ``slots``, at least 1 word).  A schedule of slots decides how
-    often each block is used; a source with a target above its size repeats
-    its blocks, at most ``max_repeats`` times.
+    stream of words, which starts again at its end, at most ``max_repeats``
+    times in all.  A schedule of slots decides how many blocks each stream
+    supplies, one after the other.  Blocks are the total target divided by
+    ``slots``; a source whose target spans fewer than ``LEAST_TURNS`` of them
+    has as many shorter ones, so that a few turns more or less are under one
+    percent of any source's target, whatever the size of the others.
 
     Returns ``doc_id, source, size, source_size, target, taken``, one row per
     input row.  NULL or empty texts have size 0 and nothing is taken from them;
@@ -90,39 +96,28 @@ def mix_sources(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) ->
     targets = stored(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")),
         max_repeats), "targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // slots))
-    named = targets.withColumnRenamed("source", "of")
+    block = (targets.agg(F.sum("target")).first()[0] or 0) / slots or 1.0
+    turns = F.when(F.col("target") > 0, F.greatest(F.col("target") / block, F.lit(float(LEAST_TURNS))))
+    planned = targets.withColumn("turns", turns)
+    supplied = schedule(spark, planned.select("source", "turns")).groupBy(F.col("source").alias("used")).agg(
+        F.count("*").alias("supplied"))
+    words = F.least(F.round(F.col("supplied") * F.col("target") / F.col("turns")), max_repeats * F.col("source_size"))
+    # Stored, so that its small size is known and documents needn't be gathered by source.
+    named = stored(planned.join(supplied, F.col("source").eqNullSafe(F.col("used")), "left").select(
+        F.col("source").alias("of"), "source_size", "n_docs", "target",
+        F.coalesce(words, F.lit(0)).cast("long").alias("words")), "supplies")
     rows = sized.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     # Buckets are ranges of the shuffled order, more of them for larger sources.
     share = (F.col("place") / F.lit(float(2**64)) + 0.5)
     bucket = F.floor(share * F.ceil(F.col("n_docs") / ROWS_PER_BUCKET))
     placed = running_total(rows, "source", bucket, [F.col("place"), F.col("doc_id"), F.col("size")],
                            F.col("size"), "start")
-    placed = placed.withColumn("row", F.struct("place", "doc_id", "start"))
-    blocks = F.ceil(F.col("source_size") / block)
-    uses = (
-        schedule(spark, targets, -(-total // block)).join(
-            named.select("of", blocks.alias("blocks")), F.col("source").eqNullSafe(F.col("of")))
-        .where(F.col("turn") < max_repeats * F.col("blocks"))
-        .groupBy(F.col("of").alias("used"), (F.col("turn") % F.col("blocks")).alias("used_block"))
-        .agg(F.count("*").alias("uses"))
-    )
-    covered = placed.where("size > 0").select(
-        "source", "row", "size", "start", F.explode(F.sequence(
-            F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
-    overlap = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
-               - F.greatest(F.col("start"), F.col("block") * block))
-    taken = (
-        covered.join(uses, F.col("source").eqNullSafe(F.col("used")) & (F.col("block") == F.col("used_block")))
-        .groupBy(F.col("source").alias("from"), F.col("row").alias("taken_row"))
-        .agg(F.sum(overlap * F.col("uses")).alias("taken"))
-    )
-    return placed.join(
-        taken, F.col("source").eqNullSafe(F.col("from")) & (F.col("row") == F.col("taken_row")) & (F.col("size") > 0),
-        "left",
-    ).select("doc_id", "source", "size", "source_size", "target",
-             F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    # Whole passes over the stream take every word, the last one those up to its end.
+    rest = F.col("words") % F.nullif("source_size", F.lit(0)) - F.col("start")
+    taken = F.col("size") * F.floor(F.col("words") / F.nullif("source_size", F.lit(0))) + F.greatest(
+        F.lit(0), F.least(F.col("size"), rest))
+    return placed.select("doc_id", "source", "size", "source_size", "target",
+                         F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"))
 
 
 def run_mix_sources(spark: SparkSession, tables_root: str) -> DataFrame:
