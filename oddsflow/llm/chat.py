@@ -43,9 +43,10 @@ def chat_windows(turns: DataFrame, budget: int = 2048) -> DataFrame:
     Prefix sums of turn tokens assign every turn to one window, a quarter of
     the budget each, so turns are never cut.  A window starts with the
     conversation's system turn (if its first turn is one) and the turns that
-    lie within a quarter of the budget before it; both are repeats and bear no
-    loss.  The budget holds when no turn takes over a quarter of it; a longer
-    turn is kept whole and its window is as long as it needs to be.
+    lie within a quarter of the budget before it, at least the turn directly
+    before it, so that a reply never lacks its prompt; all are repeats and bear
+    no loss.  The budget holds when no turn takes over a quarter of it; a longer
+    turn is kept whole and its windows are as long as they need to be.
 
     Returns one row per window: ``conv_id, window, n_repeated`` (leading turns
     that are repeats), ``formatted`` and ``loss_spans``, an array of ``(start,
@@ -62,21 +63,24 @@ def chat_windows(turns: DataFrame, budget: int = 2048) -> DataFrame:
     bucket = F.coalesce(F.floor(F.col("turn") / TURNS_PER_BUCKET), F.lit(-(2**62)))
     rows = running_total(rows, "conv_id", bucket, order, F.col("tokens"), "before")
     rows = rows.withColumn("own", F.floor(F.col("before") / part))
-    # A turn may be repeated in the next window only: history is as long as a window.
-    placed = rows.withColumn("window", F.explode(F.array("own", F.col("own") + 1))).withColumn(
+    # A turn may be repeated in the next window, as history is as long as a window,
+    # and in the window of the turn after it, which is farther on after a long turn.
+    rows = rows.withColumn("after", F.col("before") + F.col("tokens"))
+    placed = rows.withColumn("window", F.explode(F.array_distinct(F.array(
+        F.col("own"), F.col("own") + 1, F.floor(F.col("after") / part))))).withColumn(
         "new", F.col("window") == F.col("own"))
-    item = F.struct("before", "role", "text", "new")
+    item = F.struct("before", "role", "text", "new", "after")
     windows = placed.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(item)).alias("items")).where(
         F.exists("items", lambda t: t["new"]))
     start = F.filter("items", lambda t: t["new"])[0]["before"]
     windows = windows.withColumn("start", start).withColumn("items", F.filter(
-        "items", lambda t: t["new"] | (t["before"] >= F.col("start") - part)))
+        "items", lambda t: t["new"] | (t["before"] >= F.col("start") - part) | (t["after"] == F.col("start"))))
     first = rows.where("before = 0 and role = 'system'").groupBy(F.col("conv_id").alias("of")).agg(
         F.min("text").alias("system"))
     windows = windows.join(first, F.col("conv_id").eqNullSafe(F.col("of")), "left")
     lead = F.col("system").isNotNull() & (F.col("items")[0]["before"] > 0)
     system = F.struct(F.lit(0).cast("long").alias("before"), F.lit("system").alias("role"),
-                      F.col("system").alias("text"), F.lit(False).alias("new"))
+                      F.col("system").alias("text"), F.lit(False).alias("new"), F.lit(0).cast("long").alias("after"))
     windows = windows.withColumn("items", F.when(lead, F.concat(F.array(system), "items")).otherwise(F.col("items")))
     # Each turn in three pieces, so that the place of its text is known.
     pieces = F.transform("items", lambda t: F.struct(
