@@ -40,7 +40,8 @@ LICENCES = (
     ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e v?(?:ersion )?2(?: 0)?"),
     ("mit", "mit", r"mit(?: expat| x11)? licen[sc]e"),
     ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: licen[sc]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)?"),
+    ("bsd-2-clause", "freebsd", r"freebsd licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)?"),
     ("0bsd", "bsd", r"(?:zero clause bsd|bsd zero clause|0 clause bsd)(?: licen[sc]e)?"),
@@ -96,6 +97,73 @@ LICENCES = (
     ("proprietary", "rights", r"all rights reserved"),
 )
 
+# Sentences that tell a licence whose text doesn't name it, in the same form.  Where
+# one begins like another, the longer comes first.
+SENTENCES = (
+    ("bsl-1.0", "organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl-1.1", "font", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("mit-0", "furnished", r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
+     r"associated documentation files the software to deal in the software without restriction including without "
+     r"limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+     r"and to permit persons to whom the software is furnished to do so the software is provided"),
+    ("ncsa", "deal", r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
+     r"associated documentation files the software to deal with the software"),
+    ("upl-1.0", "larger", r"each a larger work to which the software is contributed by such licensors"),
+    ("mit", "hereby", r"permission is hereby granted free of charge"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
+    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
+    ("0bsd", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee "
+     r"is hereby granted the software is provided"),
+    ("isc", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee "
+     r"is hereby granted"),
+    ("postgresql", "agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache-2.0", "apache", r"www apache org licenses license 2 0"),
+    ("apache-2.0", "contributor", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge "
+     r"royalty free irrevocable copyright license"),
+    ("mpl-2.0", "mpl", r"if a copy of the mpl was not distributed with this file"),
+    ("gpl-2.0", "general", r"general public license as published by the free software foundation either version 2"),
+    ("gpl-3.0", "general", r"general public license as published by the free software foundation either version 3"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software"),
+    ("cc0-1.0", "waived", r"waived all copyright and related or neighbou?ring rights"),
+    ("artistic-1.0", "semblance", r"the copyright holder maintains some semblance of artistic control"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+)
+
+# SPDX identifiers; those of the GNU licences may have "-only" or "-or-later" added.
+SPDX_IDS = """
+0BSD AAL AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 AML AMPAS ANTLR-PD APAFML APL-1.0 APSL-1.0 APSL-1.1
+APSL-1.2 APSL-2.0 Afmparse Aladdin Apache-1.0 Apache-1.1 Apache-2.0 Artistic-1.0 Artistic-1.0-Perl Artistic-1.0-cl8
+Artistic-2.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-2-Clause-Views BSD-3-Clause BSD-3-Clause-Attribution
+BSD-3-Clause-Clear BSD-3-Clause-LBNL BSD-3-Clause-Modification BSD-3-Clause-No-Nuclear-License
+BSD-3-Clause-No-Nuclear-Warranty BSD-3-Clause-Open-MPI BSD-4-Clause BSD-4-Clause-UC BSD-Protection BSD-Source-Code BSL-1.0
+BUSL-1.1 Beerware BitTorrent-1.0 BitTorrent-1.1 BlueOak-1.0.0 CAL-1.0 CATOSL-1.1 CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0
+CC-BY-4.0 CC-BY-NC-1.0 CC-BY-NC-2.0 CC-BY-NC-2.5 CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-NC-ND-1.0 CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5
+CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-1.0 CC-BY-NC-SA-2.0 CC-BY-NC-SA-2.5 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-ND-1.0
+CC-BY-ND-2.0 CC-BY-ND-2.5 CC-BY-ND-3.0 CC-BY-ND-4.0 CC-BY-SA-1.0 CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0 CC-PDDC
+CC0-1.0 CDDL-1.0 CDDL-1.1 CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0 CECILL-1.0 CECILL-1.1 CECILL-2.0 CECILL-2.1
+CECILL-B CECILL-C CERN-OHL-1.1 CERN-OHL-1.2 CERN-OHL-P-2.0 CERN-OHL-S-2.0 CERN-OHL-W-2.0 CNRI-Python CPAL-1.0 CPL-1.0 CPOL-1.02
+CUA-OPL-1.0 ClArtistic Condor-1.1 ECL-1.0 ECL-2.0 EFL-1.0 EFL-2.0 EPL-1.0 EPL-2.0 EUDatagrid EUPL-1.0 EUPL-1.1 EUPL-1.2
+Elastic-2.0 Entessa FSFAP FSFUL FSFULLR FTL Fair Frameworx-1.0 GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 Glide HPND
+HPND-sell-variant ICU IJG IPA IPL-1.0 ISC ImageMagick Imlib2 Info-ZIP Intel Interbase-1.0 JSON JasPer-2.0 LAL-1.2 LAL-1.3
+LGPL-2.0 LGPL-2.1 LGPL-3.0 LGPLLR LPL-1.0 LPL-1.02 LPPL-1.0 LPPL-1.1 LPPL-1.2 LPPL-1.3a LPPL-1.3c LiLiQ-P-1.1 LiLiQ-R-1.1
+LiLiQ-Rplus-1.1 Libpng MIT MIT-0 MIT-CMU MIT-Modern-Variant MIT-advertising MIT-enna MIT-feh MITNFA MPL-1.0 MPL-1.1 MPL-2.0
+MPL-2.0-no-copyleft-exception MS-PL MS-RL MirOS Motosoto MulanPSL-1.0 MulanPSL-2.0 Multics NASA-1.3 NCSA NGPL NLPL NOSL NPL-1.0
+NPL-1.1 NPOSL-3.0 NTP Naumen Net-SNMP NetCDF Nokia OCLC-2.0 ODC-By-1.0 ODbL-1.0 OFL-1.0 OFL-1.1 OGL-UK-1.0 OGL-UK-2.0 OGL-UK-3.0
+OGTSL OLDAP-2.8 OSET-PL-2.1 OSL-1.0 OSL-1.1 OSL-2.0 OSL-2.1 OSL-3.0 OpenSSL PDDL-1.0 PHP-3.0 PHP-3.01 PSF-2.0 Parity-6.0.0
+Parity-7.0.0 PolyForm-Noncommercial-1.0.0 PolyForm-Small-Business-1.0.0 PostgreSQL Python-2.0 Python-2.0.1 QPL-1.0 RPL-1.1 RPL-1.5
+RPSL-1.0 RSCPL Ruby SGI-B-1.0 SGI-B-1.1 SGI-B-2.0 SISSL SISSL-1.2 SMLNJ SPL-1.0 SSPL-1.0 SimPL-2.0 Sleepycat TCL TCP-wrappers
+UPL-1.0 Unicode-3.0 Unicode-DFS-2015 Unicode-DFS-2016 Unlicense VSL-1.0 Vim W3C W3C-19980720 W3C-20150513 WTFPL Watcom-1.0 X11
+XFree86-1.1 Xnet YPL-1.0 YPL-1.1 ZPL-1.1 ZPL-2.0 ZPL-2.1 Zend-2.0 Zlib bzip2-1.0.6 curl libpng-2.0 libtiff zlib-acknowledgement
+"""
+SPDX_LABELS = {re.sub("[^a-z0-9]+", " ", name): name for name in SPDX_IDS.lower().split()}
+SPDX_ID = rf"({'|'.join(sorted(SPDX_LABELS, key=len, reverse=True))})(?: only| or later)?(?= )"
+SPDX_WITH = r"(?: with (?:[a-z0-9]+ ){1,4}?(?:exception|note)(?: [0-9]+)*)?"
+# A tag with its whole expression, such as "(MIT OR Apache-2.0) AND ISC".
+SPDX = re.compile(rf" spdx licen[sc]e identifier( {SPDX_ID}{SPDX_WITH}(?: (?:and|or) {SPDX_ID}{SPDX_WITH})*)(?= )")
+SPDX_NEXT = re.compile(rf"(?:^| and| or) {SPDX_ID}{SPDX_WITH}")
+
 # Ways to name a licence, from the most to the least telling, with their weight.
 FORMS = (
     (0.98, r"spdx licen[sc]e identifier {}"),
@@ -108,11 +176,13 @@ FORMS = (
 @cache
 def rules() -> tuple[list[tuple[int, float, str, str, re.Pattern]], np.ndarray, list[str]]:
     """All signatures (priority, weight, label, keyword, pattern), and the hashes
-    and names of their keywords.  Forms come first, then the order above."""
-    found = [
-        (i * len(LICENCES) + k, weight, label, keyword, re.compile(rf"(?<= ){form.format(f'(?:{name})')}(?= )"))
-        for i, (weight, form) in enumerate(FORMS) for k, (label, keyword, name) in enumerate(LICENCES)]
-    keywords = sorted({r[3] for r in found} | {p.split()[0] for p in BASE_PHRASES})
+    and names of their keywords.  Sentences come first, then forms, then the order
+    above."""
+    signatures = [(0.95, *sentence) for sentence in SENTENCES] + [
+        (weight, label, keyword, form.format(f"(?:{name})")) for weight, form in FORMS for label, keyword, name in LICENCES]
+    found = [(i, weight, label, keyword, re.compile(rf"(?<= ){pattern}(?= )"))
+             for i, (weight, label, keyword, pattern) in enumerate(signatures)]
+    keywords = sorted({r[3] for r in found} | {p.split()[0] for p in BASE_PHRASES} | {"spdx"})
     data = np.frombuffer("".join(keywords).encode(), np.uint8)
     ends = np.cumsum([len(k) for k in keywords])
     return found, wh.hashes(data, np.concatenate(([0], ends[:-1])), ends), keywords
@@ -122,6 +192,17 @@ IN_WORD = np.zeros(256, bool)
 IN_WORD[48:58] = IN_WORD[65:91] = IN_WORD[97:123] = IN_WORD[128:] = True
 
 
+def spdx_matches(words: str) -> list[tuple[int, int, int, float, str]]:
+    """Every identifier in the SPDX tags of ``words`` as ``(priority, start, end,
+    weight, label)``; no other signature suppresses them."""
+    found = []
+    for tag in SPDX.finditer(words):
+        at = tag.start(1)
+        found += [(-1, at + m.start(1), at + m.end(1), 0.98, SPDX_LABELS[m[1]])
+                  for m in SPDX_NEXT.finditer(words[at: tag.end(1) + 1])]
+    return found
+
+
 def detect(words: str, present: set[str]) -> tuple[list[tuple[int, str]], list[tuple[int, int, float, str]]]:
     """Base places ``(word, label)`` and accepted matches ``(first word, last word,
     weight, label)`` in words that are joined, led and closed by single spaces."""
@@ -131,6 +212,7 @@ def detect(words: str, present: set[str]) -> tuple[list[tuple[int, str]], list[t
             for m in re.finditer(rf"(?<= ){phrase}(?= )", words)]
     matches = [(priority, m.start(), m.end(), weight, label) for priority, weight, label, keyword, pattern in rules()[0]
                if keyword in present for m in pattern.finditer(words)]
+    matches += spdx_matches(words) if "spdx" in present else []
     accepted: list[tuple[int, int, float, str]] = []
     # By start and falling end, only the farthest end so far can contain a match,
     # separately for each priority that is higher.
