@@ -24,6 +24,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_rejected(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """``docs`` without those whose id ``judged (doc_id, good)`` rejects in every
+    row.  Documents without an id can't be told apart, so they stay."""
+    rejected = judged.groupBy(F.col("doc_id").alias("rejected_id")).agg(F.max("good").alias("any_good")).where(
+        "not any_good").select("rejected_id")
+    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+
+
 def running_total(df: DataFrame, group: str, bucket: Column, order: Sequence[Column], value: Column,
                   name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``group``

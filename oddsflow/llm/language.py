@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow.llm import wordhash as wh
-from oddsflow.llm.common import read, stored
+from oddsflow.llm.common import read, stored, without_rejected
 
 DOCS_PER_LANGUAGE = 1500
 LANGUAGES_MOST = 300
@@ -251,7 +251,10 @@ def run_predict_languages(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """Documents whose language is recognised with a score of ``least`` or more."""
-    found = predict_languages(docs, fit_languages(docs, rank_file())).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(F.col("doc_id").alias("known_id"))
-    return docs.join(found, F.col("doc_id") == F.col("known_id"), "left_semi")
+    """Documents whose language is recognised with a score of ``least`` or more.
+    All stay if no language can be learned, as do those without an id."""
+    model = fit_languages(docs, rank_file())
+    if model is None:
+        return docs
+    return without_rejected(docs, predict_languages(docs, model).select(
+        "doc_id", ((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).alias("good")))

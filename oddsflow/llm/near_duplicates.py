@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow.llm import wordhash as wh
-from oddsflow.llm.common import components, read, stored
+from oddsflow.llm.common import components, read, stored, without_rejected
 
 SHINGLE = 5
 TOKENS = 96
@@ -295,6 +295,6 @@ def run_near_duplicates(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """One document of each near-duplicate group: that with the smallest id.
+    Documents without an id stay."""
+    return without_rejected(docs, near_duplicates(docs).select("doc_id", F.col("kept").alias("good")))

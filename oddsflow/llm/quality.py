@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow.llm import wordhash as wh
-from oddsflow.llm.common import read, stored
+from oddsflow.llm.common import read, stored, without_rejected
 from oddsflow.llm.language import held_out
 
 FEATURES = (
@@ -145,8 +145,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) ->
     other, with all statistics 0.  Without labels of both classes every score
     is 0.5.  Repeated rows stay; other columns are ignored."""
     statistics = stored(document_statistics(docs), "statistics")
-    model = fit_quality(statistics, labels)
+    return scores(statistics, fit_quality(statistics, labels), accept)
+
 
+def scores(statistics: DataFrame, model: Discriminant | None, accept: float = ACCEPT) -> DataFrame:
+    """The scores that ``model`` gives to ``statistics``."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             if len(f):
@@ -163,6 +166,10 @@ def run_score_quality(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that the classifier accepts."""
-    good = score_quality(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("good_id"))
-    return docs.join(good, F.col("doc_id") == F.col("good_id"), "left_semi")
+    """Documents that the classifier doesn't reject: all of them without labels of
+    both classes, and those without an id."""
+    statistics = stored(document_statistics(docs), "statistics")
+    model = fit_quality(statistics, labels)
+    if model is None:
+        return docs
+    return without_rejected(docs, scores(statistics, model).select("doc_id", (F.col("predicted") == 1).alias("good")))
