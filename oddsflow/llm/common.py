@@ -24,6 +24,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_at(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """As ``stored``, with the folder, so that the caller can ``forget`` it."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def forget(spark: SparkSession, path: str) -> None:
+    """Delete a work table that ``stored_at`` made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def without_rejected(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """``docs`` without those whose id ``judged (doc_id, good)`` rejects in every
     row.  Documents without an id can't be told apart, so they stay."""
