@@ -71,12 +71,40 @@ def is_single_object_text(text: Column | str) -> Column:
 _WHOLE_DOUBLE = r'("(?:[^"\\]++|\\.)*+")|(-?\d+)\.0+(?=[,\]}]|$)'
 
 
+# Numbers that a canonical text would spell in two ways: with an exponent, or as minus zero.
+_EXPONENT = r"(-?)(\d+)(?:\.(\d+))?E(-?\d+)"
+_RARE_NUMBER = rf"[:,\[](?:{_EXPONENT}|-0)(?=[,\]}}])"
+# A string, a number, or anything between them.
+_PIECE = r'"(?:[^"\\]++|\\.)*+"|-?\d[^,\]}]*|[^"\d-]+'
+
+
+def plain_number(text: Column) -> Column:
+    """A number with an exponent, such as ``1.5E-3``, in plain digits: ``0.0015``."""
+    sign, whole, fraction = (F.regexp_extract(text, f"^{_EXPONENT}$", i) for i in (1, 2, 3))
+    power = F.regexp_extract(text, f"^{_EXPONENT}$", 4).cast("int")
+    # Digits that the point passes, filled up with zeros.
+    right = F.rpad(fraction, F.greatest(F.length(fraction), power), F.lit("0"))
+    left = F.concat(F.repeat(F.lit("0"), -power), whole)
+    moved = F.when(power >= 0, F.concat(whole, F.substring(right, F.lit(1), power), F.lit("."), F.substring(right, power + 1, F.length(right)))
+                   ).otherwise(F.concat(F.substring(left, F.lit(1), F.length(whole)), F.lit("."), F.substring(left, F.length(whole) + 1, -power), fraction))
+    return F.concat(sign, F.rtrim(F.rtrim(moved, F.lit("0")), F.lit(".")))
+
+
 def canonical_json(text: Column | str, wrapped: Column | None = None) -> Column:
     """Canonical text of the first JSON value: members sorted by name, no white
-    space, numbers in shortest form (``37.40`` and ``37.4``, ``19`` and ``19.0``
-    spell alike, and so do ``100`` and ``1e2``).  Two documents that are equal as JSON values get equal text."""
+    space, numbers in plain digits without needless zeros (``37.40`` and ``37.4``, ``19``
+    and ``19.0``, ``10000000`` and ``1e7`` spell alike).  Two documents that are equal as
+    JSON values get equal text."""
     w = wrapped if wrapped is not None else wrapped_document(_col(text))
-    return F.regexp_replace(F.to_json(F.try_variant_get(w, "$[0]", "variant")), _WHOLE_DOUBLE, "$1$2")
+    short = F.regexp_replace(F.to_json(F.try_variant_get(w, "$[0]", "variant")), _WHOLE_DOUBLE, "$1$2")
+
+    def plain(piece: Column) -> Column:
+        return F.when(piece.rlike(f"^{_EXPONENT}$"), plain_number(piece)).when(piece == "-0", F.lit("0")).otherwise(piece)
+
+    # As the element of an array, the text is computed once for both uses.
+    respelt = F.transform(F.array(short), lambda t: F.when(
+        t.rlike(_RARE_NUMBER), F.array_join(F.transform(F.regexp_extract_all(t, F.lit(_PIECE), F.lit(0)), plain), "")).otherwise(t))
+    return F.get(respelt, F.lit(0))
 
 
 def parse_document(text: Column | str, schema: str) -> Column:

@@ -68,8 +68,8 @@ class DailyTables:
 def _store_ticks(tables: DailyTables, feed_lines: DataFrame, call: str, days: list[str], runs: list) -> None:
     """Store the ticks of all messages first seen on one of ``days``, by day."""
     day = F.substring("batch_id", 1, 8)
-    messages = distinct_messages(feed_lines.where(day.isin(days))).withColumn("run_day", day).withColumn(
-        "message", F.sha2("canonical", 256))
+    messages = distinct_messages(feed_lines.where(day.isin(days))).withColumn("run_day", day).withColumnRenamed(
+        "msg_key", "message")
     ticks = ticks_from_messages(messages, carry=("message", "run_day"))
     if runs:
         seen = tables.rows("ticks", TICK_SCHEMA, runs).select("message").distinct()

@@ -13,7 +13,7 @@ from oddsflow.functions.time import epoch_to_local
 from oddsflow.operators.joins import new_rows_only, one_row_per_key
 from oddsflow.plans.catalogue import AS_OF, market_info
 from oddsflow.plans.ticks import load_ticks
-from oddsflow.sources.sinks import append_table, in_span, path_exists, read_or_empty
+from oddsflow.sources.sinks import append_table, in_touched, path_exists, read_or_empty
 from oddsflow.sources.tables import CATALOGUE_LINES, read_table
 
 # Hours added to as_of, opendate and the tick time for display.
@@ -102,7 +102,7 @@ def append_new_rows(spark: SparkSession, ticks: DataFrame, info: DataFrame, targ
     staged_path = f"{target}_staging/{uuid.uuid4().hex}"
     candidates.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    existing = read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date").filter(in_span(staged, PARTITION))
+    existing = read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date").filter(in_touched(staged, PARTITION))
     new = new_rows_only(staged, existing, list(key), null_safe)
     append_table(new.select(*schemas.WIDE_COLUMNS, PARTITION), target, [PARTITION])
     return new

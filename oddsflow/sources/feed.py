@@ -118,22 +118,25 @@ def drop_control_messages(lines: DataFrame) -> DataFrame:
 def distinct_messages(lines: DataFrame, first_line: bool = False, all_batches: bool = False) -> DataFrame:
     """One row per distinct message (equal JSON values count once).
 
-    Columns: ``canonical``, ``batch_id`` (smallest batch holding it), ``msg``
-    (the message read with the declared feed schema) and, with ``first_line``,
+    Columns: ``msg_key`` (a digest of the canonical text), ``canonical``,
+    ``batch_id`` (smallest batch holding it), ``msg`` (the message read with the
+    declared feed schema) and, with ``first_line``,
     ``line`` of its first landed line (smallest source_file, then line_no);
     with ``all_batches``, ``batches``: every batch holding it.  Only lines that
     are one JSON object with an array ``mc`` count as messages.
 
-    Each line is parsed once; the grouping shuffles canonical text once per
-    map-side distinct message, and the message test is an aggregate output so
-    it is not re-evaluated below the parse."""
+    Each line is parsed once.  Messages are grouped by their digest, so that rows
+    are sorted and compared by a short key whatever their length, and each
+    message leaves a task once.  The message test is an aggregate output so it
+    is not re-evaluated below the parse."""
     cand = with_validity(lines.filter(may_hold_markets(F.col("line"))))
-    aggs = [F.min("batch_id").alias("batch_id"), F.bool_or("has_markets").alias("__keep")]
+    cand = cand.withColumn("msg_key", F.sha2("canonical", 256))
+    aggs = [F.first("canonical").alias("canonical"), F.min("batch_id").alias("batch_id"), F.bool_or("has_markets").alias("__keep")]
     if first_line:
         aggs.append(F.min(F.struct("source_file", "line_no", "line")).alias("first"))
     if all_batches:
         aggs.append(F.collect_set("batch_id").alias("batches"))
-    grouped = cand.groupBy("canonical").agg(*aggs).filter("__keep")
+    grouped = cand.groupBy("msg_key").agg(*aggs).filter("__keep")
     # Tie the parsed message to the aggregate's flag: a filter inferred from a
     # later explode of ``msg`` then refers to an aggregate output and stays
     # above the aggregation instead of re-parsing every landed line.

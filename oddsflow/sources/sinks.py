@@ -63,6 +63,18 @@ def in_span(df: DataFrame, column: str) -> Column:
     return F.col(column).isNull() | F.col(column).between(F.lit(low), F.lit(high))
 
 
+# Partitions that a scan names one by one; beyond, it takes the span between them.
+LISTED_MOST = 400
+
+
+def in_touched(df: DataFrame, column: str) -> Column:
+    """A static predicate on a partition column: the partitions that ``df`` touches, so
+    that one wrong value doesn't widen the scan.  At most ``LISTED_MOST`` values are
+    listed; a wider ``df`` gets their span."""
+    values = [r[0] for r in df.select(column).distinct().limit(LISTED_MOST + 1).collect()]
+    return in_partitions(column, values) if len(values) <= LISTED_MOST else in_span(df, column)
+
+
 def in_partitions(column: str, values: list) -> Column:
     """A static predicate on a partition column, so the scan lists only those
     partitions (NULL stands for the default partition)."""

@@ -14,7 +14,8 @@ source reads them as a stream, and each micro-batch runs the batch code of
   replaces its own output instead of adding to it.  Together with the file
   source checkpoint this makes a restart lose nothing and repeat nothing.
 * No streaming state grows with the feed: the stores themselves, partitioned
-  by day, are the memory of what has been seen.
+  by day, are the memory of what has been seen.  Only the current odds are
+  Spark's own streaming state, one row per runner.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from oddsflow import schemas
 from oddsflow.operators import feed as feed_ops
@@ -30,11 +32,11 @@ from oddsflow.operators.joins import new_rows_only
 from oddsflow.operators.status import status_observations, status_periods
 from oddsflow.plans.catalogue import AS_OF, latest_catalogue, market_info_from_latest
 from oddsflow.plans.wide import PARTITION, WIDE_SCHEMA, one_big_table, with_partition
-from oddsflow.functions.json import is_single_object_text
+from oddsflow.functions.json import canonical_json, is_single_object_text, parse_document
 from oddsflow.functions.time import utc_day
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.landing import LANDED_SCHEMA
-from oddsflow.sources.sinks import in_partitions, in_span, read_or_empty, touched_partitions
+from oddsflow.sources.sinks import append_table, in_partitions, in_touched, read_or_empty, replace_table, touched_partitions
 
 TICK_STORE_SCHEMA = (
     "market_id string, image string, timestamp bigint, id string, batb_odds double, "
@@ -71,12 +73,12 @@ def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) ->
     written to the tick store under partition ``epoch``; returns them.  Lines
     that are not one JSON object go to a quarantine beside the store."""
     quarantine(lines, epoch, f"{store}_rejects")
-    msgs = feed_src.distinct_messages(lines).withColumn("msg_key", F.sha2(F.col("canonical"), 256))
+    msgs = feed_src.distinct_messages(lines)
     ticks = feed_ops.ticks_from_messages(msgs, with_flag=True, carry=("msg_key",))
     ticks = ticks.withColumn("tick_day", utc_day("timestamp"))
     ticks = ticks.persist()
     seen = read_or_empty(spark, store, TICK_STORE_SCHEMA).filter(
-        (F.col("epoch") < F.lit(epoch)) & in_span(ticks, "tick_day")
+        (F.col("epoch") < F.lit(epoch)) & in_touched(ticks, "tick_day")
     ).select("msg_key").distinct()
     fresh = ticks.join(seen, "msg_key", "left_anti").withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(fresh, store, ["tick_day", "epoch"])
@@ -84,10 +86,11 @@ def new_ticks(spark: SparkSession, lines: DataFrame, epoch: int, store: str) ->
     return spark.read.schema(TICK_STORE_SCHEMA).parquet(store).filter(F.col("epoch") == F.lit(epoch))
 
 
-def run_stream(spark: SparkSession, landed: str, checkpoint: str,
-               handle: Callable[[DataFrame, int], None], max_files: int | None = 500, kind: str = "feed") -> None:
-    """Run the feed stream until all landed files are processed, calling
-    ``handle(lines, epoch)`` for every non-empty micro-batch."""
+def start_stream(spark: SparkSession, landed: str, checkpoint: str, handle: Callable[[DataFrame, int], None],
+                 max_files: int | None = 500, kind: str = "feed", interval: str | None = None) -> StreamingQuery:
+    """Start the stream of one kind, calling ``handle(lines, epoch)`` for every non-empty
+    micro-batch.  With an ``interval`` such as ``30 seconds`` it runs until it is stopped
+    and takes in what has landed each time; else it ends with the files there are."""
     def each(batch: DataFrame, epoch: int) -> None:
         # Several actions read the micro-batch; read its files once.
         batch = batch.persist()
@@ -97,14 +100,22 @@ def run_stream(spark: SparkSession, landed: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    query = (
-        read_feed_stream(spark, landed, max_files, kind).writeStream
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return read_feed_stream(spark, landed, max_files, kind).writeStream.foreachBatch(each).option(
+        "checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def run_stream(spark: SparkSession, landed: str, checkpoint: str,
+               handle: Callable[[DataFrame, int], None], max_files: int | None = 500, kind: str = "feed") -> None:
+    """Run a stream until all landed files are processed."""
+    start_stream(spark, landed, checkpoint, handle, max_files, kind).awaitTermination()
+
+
+def start_tick_stream(spark: SparkSession, landed: str, store: str, checkpoint: str,
+                      interval: str = "30 seconds") -> StreamingQuery:
+    """Keep the tick store up to date until the returned query is stopped.  It may share
+    its checkpoint with ``stream_ticks``, one after the other."""
+    return start_stream(spark, landed, checkpoint, lambda b, e: new_ticks(spark, b, e, store), interval=interval)
 
 
 def stream_ticks(spark: SparkSession, landed: str, store: str, checkpoint: str,
@@ -150,6 +161,26 @@ def changed_markets(spark: SparkSession, current: DataFrame, store: str, epoch:
     )
 
 
+def pending_store(spark: SparkSession, work: str, after: int = 0) -> str:
+    """The folder of the waiting ticks, or of the generation ``after`` it.
+
+    A generation is a store without the ticks that have matched meanwhile, in few files.
+    Two folders take turns: the next generation is written whole into the one that isn't
+    in use, and counts once it is in the log."""
+    number = read_or_empty(spark, f"{work}/pending_generations", "generation bigint").agg(
+        F.coalesce(F.max("generation"), F.lit(0))).first()[0]
+    return f"{work}/pending_{(number + after) % 2}"
+
+
+def compact_pending(spark: SparkSession, waiting: DataFrame, work: str) -> None:
+    """Make ``waiting`` the next generation of the waiting ticks."""
+    rows = waiting.select(*schemas.TICK_COLUMNS, _bucket(F.col("market_id")).alias("bucket"), F.lit(-1).cast("bigint").alias("epoch"))
+    replace_table(rows.repartition("bucket"), pending_store(spark, work, after=1), ["bucket", "epoch"])
+    log = f"{work}/pending_generations"
+    latest = read_or_empty(spark, log, "generation bigint").agg(F.coalesce(F.max("generation"), F.lit(0))).first()[0]
+    append_table(spark.range(latest + 1, latest + 2).select(F.col("id").alias("generation")).coalesce(1), log)
+
+
 def waiting_ticks(spark: SparkSession, pending: str, epoch: int, markets: DataFrame | None) -> DataFrame:
     """Stored ticks that waited for a catalogue entry, for ``markets`` only
     (reading just their buckets), or all of them when ``markets`` is None."""
@@ -164,8 +195,9 @@ def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Call
               work: str, as_of: int = AS_OF, retry_all: bool = False) -> None:
     """One micro-batch of the wide table: this batch's new ticks, plus waiting
     ticks of markets whose runner list changed, joined to the current
-    catalogue; new keys are appended and this batch's unmatched ticks wait."""
-    target, pending, sets = f"{work}/wide", f"{work}/pending", f"{work}/runner_sets"
+    catalogue; new keys are appended and this batch's unmatched ticks wait.
+    ``retry_all`` tries every waiting tick and keeps only those still waiting."""
+    target, pending, sets = f"{work}/wide", pending_store(spark, work), f"{work}/runner_sets"
     latest = latest_catalogue(catalogue()).persist()
     changed = None if retry_all else changed_markets(spark, runner_sets(latest), sets, epoch)
     retry = waiting_ticks(spark, pending, epoch, changed)
@@ -174,15 +206,17 @@ def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Call
     info = market_info_from_latest(latest, cand, as_of).persist()
     rows = with_partition(one_big_table(cand, info)).persist()
     existing = read_or_empty(spark, target, WIDE_SCHEMA + f", {PARTITION} date, epoch bigint").filter(
-        (F.col("epoch") != F.lit(epoch)) & in_span(rows, PARTITION)
+        (F.col("epoch") != F.lit(epoch)) & in_touched(rows, PARTITION)
     )
     new = new_rows_only(rows, existing, schemas.WIDE_KEY).withColumn("epoch", F.lit(epoch).cast("bigint"))
     _overwrite_partitions(new.select(*schemas.WIDE_COLUMNS, PARTITION, "epoch"), target, [PARTITION, "epoch"])
     matched = info.select(F.col("mkt_id").alias("market_id"), F.col("selection_id").alias("id")).distinct()
-    unmatched = fresh.join(matched, ["market_id", "id"], "left_anti").select(
-        "*", _bucket(F.col("market_id")).alias("bucket"), F.lit(epoch).cast("bigint").alias("epoch")
-    )
-    _overwrite_partitions(unmatched, pending, ["bucket", "epoch"])
+    if retry_all:
+        compact_pending(spark, cand.join(matched, ["market_id", "id"], "left_anti"), work)
+    else:
+        unmatched = fresh.join(matched, ["market_id", "id"], "left_anti").select(
+            "*", _bucket(F.col("market_id")).alias("bucket"), F.lit(epoch).cast("bigint").alias("epoch"))
+        _overwrite_partitions(unmatched, pending, ["bucket", "epoch"])
     for df in (rows, info, cand, latest):
         df.unpersist()
 
@@ -264,32 +298,40 @@ def stream_status_periods(spark: SparkSession, landed: str, work: str, max_files
 CURRENT_SCHEMA = (
     "market_id string, id string, image_ms bigint, updated_ms bigint, "
     "back struct<timestamp: bigint, odds: double, amount: double>, "
-    "lay struct<timestamp: bigint, odds: double, amount: double>, epoch bigint"
+    "lay struct<timestamp: bigint, odds: double, amount: double>, epoch bigint, turn int"
 )
 
 
-def current_odds_step(lines: DataFrame, epoch: int, store: str) -> None:
-    """Per runner the latest snapshot, tick and price of each side in this
-    micro-batch.  All are maxima, so resent messages need no removal and a late
-    tick never replaces a newer price."""
-    ticks = feed_ops.ticks_from_messages(feed_src.distinct_messages(lines), with_flag=True)
+def latest_prices(lines: DataFrame) -> DataFrame:
+    """Per runner the latest snapshot, tick and price of each side.  All are maxima, so
+    resent messages need no removal, a late tick never replaces a newer price, and a
+    stream can keep them as its state."""
+    valid = lines.filter(feed_src.may_hold_markets(F.col("line")) & is_single_object_text("line"))
+    messages = valid.select("batch_id", parse_document(canonical_json("line"), schemas.FEED_MESSAGE).alias("msg"))
+    ticks = feed_ops.ticks_from_messages(messages, with_flag=True)
 
     def side(name: str) -> Column:
         odds = F.col(f"{name}_odds")
         return F.max(F.when(odds.isNotNull(), F.struct("timestamp", odds.alias("odds"), F.col(f"{name}_amount").alias("amount"))))
 
-    latest = ticks.filter(F.col("timestamp").isNotNull()).groupBy("market_id", "id").agg(
+    return ticks.filter(F.col("timestamp").isNotNull()).groupBy("market_id", "id").agg(
         F.max(F.when(F.col("is_image"), F.col("timestamp"))).alias("image_ms"), F.max("timestamp").alias("updated_ms"),
         side("batb").alias("back"), side("batl").alias("lay"),
     )
-    _overwrite_partitions(latest.withColumn("epoch", F.lit(epoch).cast("bigint")), store, ["epoch"])
+
+
+def keep_current_odds(latest: DataFrame, epoch: int, store: str) -> None:
+    """Store the state after a micro-batch.  Two partitions take turns, so readers always
+    find a whole one and the store is as large as two rows a runner."""
+    _overwrite_partitions(latest.withColumns({"epoch": F.lit(epoch).cast("bigint"), "turn": F.lit(epoch % 2)}), store, ["turn"])
 
 
 def current_odds(spark: SparkSession, store: str) -> DataFrame:
     """Current odds of every runner seen since its market's latest snapshot, with
     the market's book percentage."""
-    runners = read_or_empty(spark, store, CURRENT_SCHEMA).groupBy("market_id", "id").agg(
-        *[F.max(c).alias(c) for c in ("image_ms", "updated_ms", "back", "lay")])
+    stored = read_or_empty(spark, store, CURRENT_SCHEMA)
+    newest = stored.agg(F.max("epoch")).first()[0]
+    runners = stored.filter(F.col("epoch") == F.lit(newest))
     market = Window.partitionBy("market_id")
     since = runners.withColumn("t0", F.max("image_ms").over(market)).filter("updated_ms >= t0")
 
@@ -303,8 +345,17 @@ def current_odds(spark: SparkSession, store: str) -> DataFrame:
         F.when(F.col("back_odds") > 0, F.lit(1.0) / F.col("back_odds"))).over(market))
 
 
+def start_current_odds(spark: SparkSession, landed: str, work: str, max_files: int | None = 500,
+                       interval: str | None = None) -> StreamingQuery:
+    """Keep the current odds of every runner as the state of a streaming aggregation,
+    stored under ``work`` after each micro-batch; ``interval`` as in ``start_stream``."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return latest_prices(read_feed_stream(spark, landed, max_files)).writeStream.outputMode("complete").foreachBatch(
+        lambda latest, epoch: keep_current_odds(latest, epoch, f"{work}/current_odds")).option(
+        "checkpointLocation", f"{work}/checkpoint").trigger(**trigger).start()
+
+
 def stream_odds_at(spark: SparkSession, landed: str, work: str, max_files: int | None = 500) -> DataFrame:
     """Stream landed feed files into the current odds of every runner."""
-    store = f"{work}/current_odds"
-    run_stream(spark, landed, f"{work}/checkpoint", lambda b, e: current_odds_step(b, e, store), max_files)
-    return current_odds(spark, store)
+    start_current_odds(spark, landed, work, max_files).awaitTermination()
+    return current_odds(spark, f"{work}/current_odds")

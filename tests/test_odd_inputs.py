@@ -15,7 +15,8 @@ from oddsflow.operators.ranking import global_rank
 from oddsflow.plans import analytics, catalogue, ladders, quality, replay, ticks, wide
 from oddsflow.sources import responses
 from oddsflow.sources.landing import body_documents, feed_documents, land_documents, read_landed
-from oddsflow.streaming.feed_stream import stream_wide_table
+from oddsflow.sources.sinks import in_touched
+from oddsflow.streaming.feed_stream import new_ticks, pending_store, start_tick_stream, stream_wide_table, waiting_ticks
 
 
 def change(pt, odds="1.5", clk="c1", runner='"id":7,', market="1.1"):
@@ -56,10 +57,13 @@ def test_quiet_feed(spark, quiet, job):
     job(spark, quiet).collect()
 
 
-def test_equal_numbers_are_one_message(spark):
-    feed = feed_frame(spark, [change(1770000000000, odds) for odds in ("100", "100.0", "1e2", "101")])
+@pytest.mark.parametrize("spellings", [
+    ("100", "100.0", "1e2"), ("10000000", "1e7", "1.0E+7"), ("0.0001", "1e-4", "0.00010"), ("12345678.5", "1.23456785e7"),
+    ("0", "-0", "-0.0", "0e3")])
+def test_equal_numbers_are_one_message(spark, spellings):
+    feed = feed_frame(spark, [change(1770000000000, odds) for odds in (*spellings, "101")])
     found = ticks.odds_ticks(feed).select("batb_odds").collect()
-    assert sorted(r[0] for r in found) == [100.0, 101.0]
+    assert sorted(r[0] for r in found) == sorted([float(spellings[0]), 101.0])
 
 
 def test_number_spelling_inside_strings_stays(spark):
@@ -99,6 +103,12 @@ def test_bodies_with_line_breaks_read_back_whole(spark, scratch):
     assert sorted(r["value"] for r in read_landed(spark, scratch, "catalogue").collect()) == sorted(bodies)
 
 
+def test_landed_files_hold_one_document_per_line(spark, scratch):
+    bodies = [f'{{"result":[],"id":{i}}}' for i in range(5)]
+    land_documents(spark, body_documents(body_frame(spark, bodies)), scratch, "books")
+    assert sorted(r[0] for r in spark.read.text(f"{scratch}/books").select("value").collect()) == bodies
+
+
 def test_upcoming_markets_are_ranked_without_gaps(spark, data_dir):
     ranks = [r["start_rank"] for r in ladders.run_upcoming_markets(spark, f"{data_dir}/sf0.001").collect()]
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
@@ -126,3 +136,47 @@ def test_wide_table_stream_keeps_rows_over_restarts(spark, scratch):
     land("20260202T010000", "1.7")
     assert odds_after([known]) == [1.5, 1.6, 1.7]
     assert odds_after([known]) == [1.5, 1.6, 1.7]
+    # Ticks that matched don't wait any longer, however often the stream restarts.
+    assert waiting_ticks(spark, pending_store(spark, scratch), 0, None).count() == 0
+
+
+def test_waiting_ticks_stay_one_generation(spark, scratch):
+    """A market that the catalogue never names waits as long as the stream runs."""
+    lines = [change(1770000000000 + i, f"{i}.5", clk=f"c{i}", market="1.9") for i in range(1, 7)]
+    for i, line in enumerate(lines):
+        docs = feed_documents(feed_frame(spark, [line], f"2026020{i + 1}T000000", f"feed/{i}/c.jsonl"))
+        land_documents(spark, docs, f"{scratch}/landed", "feed")
+        stream_wide_table(spark, f"{scratch}/landed", lambda: body_frame(spark, ['{"result":[]}']), scratch)
+        assert waiting_ticks(spark, pending_store(spark, scratch), 0, None).count() == i + 1
+
+
+def test_appends_read_only_the_days_they_touch(spark, scratch):
+    """One wrong publish time doesn't make an append read all days between."""
+    day = 86_400_000
+    store = f"{scratch}/ticks"
+    lines = [change(1770000000000 + d * day, f"{d + 1}.5", clk=f"c{d}") for d in range(9)]
+    new_ticks(spark, feed_frame(spark, lines), 0, store)
+    late = [change(1770000000000 + 8 * day + 1, "7.5"), change(1770000000000, "1.6", clk="c0"), lines[8]]
+    batch = feed_frame(spark, late)
+    days = ticks.tick_day(ticks.odds_ticks(batch))
+    stored = spark.read.parquet(store).where(in_touched(days, "tick_day"))
+    assert stored.select("tick_day").distinct().count() == 2
+    assert "PartitionFilters" in stored._jdf.queryExecution().toString()
+    assert sorted(r["batb_odds"] for r in new_ticks(spark, feed_frame(spark, late), 1, store).collect()) == [1.6, 7.5]
+
+
+def test_tick_stream_runs_until_stopped(spark, scratch):
+    def land(batch, odds):
+        docs = feed_documents(feed_frame(spark, [change(1770000000000, odds)], batch, f"feed/{batch}/c.jsonl"))
+        land_documents(spark, docs, f"{scratch}/landed", "feed")
+
+    land("20260202T000000", "1.5")
+    query = start_tick_stream(spark, f"{scratch}/landed", f"{scratch}/ticks", f"{scratch}/checkpoint", "1 second")
+    try:
+        query.processAllAvailable()
+        land("20260202T000030", "1.6")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(r["batb_odds"] for r in spark.read.parquet(f"{scratch}/ticks").collect()) == [1.5, 1.6]
