@@ -281,8 +281,9 @@ def piece_digests(docs: DataFrame) -> DataFrame:
     """Number of tokens of each document, and digests of its ids (32 bits each, lowest
     byte first) and of the text decoded from them."""
     vocabulary = WordPieces(vocabulary_file())
-    swapped = lambda i: F.concat(*(F.lpad(F.hex(F.shiftrightunsigned(i, 8 * k).bitwiseAND(F.lit(255))), 2, "0") for k in range(4)))
-    binary = F.unhex(F.array_join(F.transform("token_ids", swapped), ""))
+    numbers = [i.to_bytes(4, "little").hex() for i in range(max(vocabulary.pieces.values()) + 1)]
+    table = F.from_json(F.lit(json.dumps(numbers)), "array<string>")
+    binary = F.unhex(F.array_join(F.transform("token_ids", lambda i: F.get(table, i)), ""))
     return decode(encode(docs, vocabulary), vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(binary, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
