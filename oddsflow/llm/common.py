@@ -40,9 +40,9 @@ def forget(spark: SparkSession, path: str) -> None:
 def without_rejected(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """``docs`` without those whose id ``judged (doc_id, good)`` rejects in every
     row.  Documents without an id can't be told apart, so they stay."""
-    rejected = judged.groupBy(F.col("doc_id").alias("rejected_id")).agg(F.max("good").alias("any_good")).where(
-        "not any_good").select("rejected_id")
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    rejected = judged.groupBy(F.col("doc_id").alias("__rejected")).agg(F.max("good").alias("any_good")).where(
+        "not any_good").select("__rejected")
+    return docs.join(rejected, F.col("doc_id") == F.col("__rejected"), "left_anti")
 
 
 def running_total(df: DataFrame, group: str, bucket: Column, order: Sequence[Column], value: Column,

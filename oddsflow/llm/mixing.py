@@ -73,22 +73,10 @@ def schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
     return points.join(binned, "bin").where("point >= low and point < high").select("slot", "source")
 
 
-def mix_sources(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) -> DataFrame:
-    """How many words of each document a mix of its sources takes.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
-    ignored.  Each source's documents, in an order shuffled by hash, form one
-    stream of words, which starts again at its end, at most ``max_repeats``
-    times in all.  A schedule of slots decides how many blocks each stream
-    supplies, one after the other.  Blocks are the total target divided by
-    ``slots``; a source whose target spans fewer than ``LEAST_TURNS`` of them
-    has as many shorter ones, so that a few turns more or less are under one
-    percent of any source's target, whatever the size of the others.
-
-    Returns ``doc_id, source, size, source_size, target, taken``, one row per
-    input row.  NULL or empty texts have size 0 and nothing is taken from them;
-    NULL is a source like any other; repeated ids are kept apart; an empty
-    table gives an empty result.  Reruns give the same rows."""
+def scheduled(docs: DataFrame, slots: int, max_repeats: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's place in its source's stream of words, with what the source
+    supplies, and the blocks in the order of the mix: ``(of, turn, slot)`` says which slot
+    a source's next block fills."""
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", F.lit("order")).alias("place"))
@@ -99,12 +87,15 @@ def mix_sources(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) ->
     block = (targets.agg(F.sum("target")).first()[0] or 0) / slots or 1.0
     turns = F.when(F.col("target") > 0, F.greatest(F.col("target") / block, F.lit(float(LEAST_TURNS))))
     planned = targets.withColumn("turns", turns)
-    supplied = schedule(spark, planned.select("source", "turns")).groupBy(F.col("source").alias("used")).agg(
-        F.count("*").alias("supplied"))
+    # A source's turns are no more than the slots, whose number doesn't grow with the documents.
+    nth = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
+    blocks = stored(schedule(spark, planned.select("source", "turns")).select(
+        F.col("source").alias("of"), nth.alias("turn"), "slot"), "schedule")
+    supplied = blocks.groupBy(F.col("of").alias("used")).agg(F.count("*").alias("supplied"))
     words = F.least(F.round(F.col("supplied") * F.col("target") / F.col("turns")), max_repeats * F.col("source_size"))
     # Stored, so that its small size is known and documents needn't be gathered by source.
     named = stored(planned.join(supplied, F.col("source").eqNullSafe(F.col("used")), "left").select(
-        F.col("source").alias("of"), "source_size", "n_docs", "target",
+        F.col("source").alias("of"), "source_size", "n_docs", "target", "supplied", (F.col("target") / F.col("turns")).alias("block"),
         F.coalesce(words, F.lit(0)).cast("long").alias("words")), "supplies")
     rows = sized.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     # Buckets are ranges of the shuffled order, more of them for larger sources.
@@ -116,25 +107,64 @@ def mix_sources(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) ->
     rest = F.col("words") % F.nullif("source_size", F.lit(0)) - F.col("start")
     taken = F.col("size") * F.floor(F.col("words") / F.nullif("source_size", F.lit(0))) + F.greatest(
         F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
-                         F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"))
+    return placed.withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(0).cast("long")), blocks
+
+
+def in_slots(placed: DataFrame, blocks: DataFrame, passes: Column) -> DataFrame:
+    """Add ``slot``: where the mix has the block in which a document begins, after so many
+    ``passes`` over its source's stream; NULL if the source supplies nothing."""
+    begins = F.col("start") + passes * F.col("source_size")
+    turn = F.least(F.floor(begins / F.col("block")), F.col("supplied") - 1)
+    rows = placed.withColumn("next", turn)
+    return rows.join(blocks.withColumnRenamed("turn", "nth"), F.col("source").eqNullSafe(F.col("of")) & (
+        F.col("next") == F.col("nth")), "left").drop("of", "nth", "next")
+
+
+def mix_sources(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) -> DataFrame:
+    """How many words of each document a mix of its sources takes, and where.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
+    ignored.  Each source's documents, in an order shuffled by hash, form one
+    stream of words, which starts again at its end, at most ``max_repeats``
+    times in all.  A schedule of slots decides whose stream supplies the next
+    block.  Blocks are the total target divided by ``slots``; a source whose
+    target spans fewer than ``LEAST_TURNS`` of them has as many shorter ones, so
+    that a few turns more or less are under one percent of any source's target,
+    whatever the size of the others.
+
+    Returns ``doc_id, source, size, source_size, target, taken, slot``, one row
+    per input row; ``slot`` is the place in the schedule at which the document
+    first begins.  NULL or empty texts have size 0 and nothing is taken from
+    them; NULL is a source like any other; repeated ids are kept apart; an empty
+    table gives an empty result.  Reruns give the same rows."""
+    placed, blocks = scheduled(docs, slots, max_repeats)
+    return in_slots(placed, blocks, F.lit(0)).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", F.when(F.col("taken") > 0, F.col("slot")).alias("slot"))
 
 
 def run_mix_sources(spark: SparkSession, tables_root: str) -> DataFrame:
     """Words that the mix takes from every document."""
     mixed = mix_sources(read(spark, tables_root, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
-
-
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, with the input's columns: each as often as its
-    taken words make up whole copies (rounded), 0 to 3 times.  Documents
-    without words stay once."""
-    times = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).cast("int")
-        .alias("copies"))
-    return (
-        docs.join(times, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
-        .withColumn("mixed_id", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "slot")
+
+
+def mixed_documents(docs: DataFrame, slots: int = 1 << 17, max_repeats: int = 3) -> DataFrame:
+    """The documents of the mix in the order of its schedule, with the input's columns.
+
+    A document comes as often as its taken words make up whole copies (rounded), up to
+    ``max_repeats`` times, each copy in the slot that its pass over the source has reached.
+    Documents without words stay once.  Every partition holds the next stretch of slots in
+    order, so any part of the output holds the sources nearly in proportion."""
+    placed, blocks = scheduled(docs, slots, max_repeats)
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    # One place for each id, also where it is repeated.
+    place = ["source", "start", "source_size", "block", "supplied"]
+    times = placed.withColumn("copies", copies).groupBy("doc_id").agg(F.max(F.struct("copies", *place)).alias("most")).where(
+        "most.copies > 0").select("doc_id", "most.*", F.explode(F.sequence(F.lit(1), F.col("most.copies"))).alias("copy"))
+    ordered = in_slots(times, blocks, F.col("copy") - 1).select(F.struct("doc_id", "slot").alias("__mixed"))
+    ordered = stored(ordered, "order")
+    last = (ordered.agg(F.max("__mixed.slot")).first()[0] or 0) + 1
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.floor(F.coalesce("__mixed.slot", F.lit(0)) * parts / last).cast("int")
+    return docs.join(ordered, F.col("doc_id").eqNullSafe(F.col("__mixed.doc_id"))).repartitionById(parts, stretch).sortWithinPartitions(
+        "__mixed.slot", "__mixed.doc_id").drop("__mixed")
