@@ -28,16 +28,16 @@ BASE_PHRASES = {
 # Licence label, a word that its text must hold, and its name as a pattern over
 # lower-case words joined by single spaces.
 LICENCES = (
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: v(?:ersion)? ?3| 3)?"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e v?(?:ersion )?2 1"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[sc]e v?(?:ersion )?3"),
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: (?:v ?|version )?3(?: 0)?)?"),
+    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e (?:v ?|version )?2 1"),
+    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[sc]e (?:v ?|version )?3"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
     ("lgpl-2.0", "library", r"(?:gnu )?library general public licen[sc]e"),
-    ("gpl-2.0", "general", r"(?:gnu )?general public licen[sc]e v?(?:ersion )?2"),
-    ("gpl-3.0", "general", r"(?:gnu )?general public licen[sc]e v?(?:ersion )?3"),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e(?: v?(?:ersion )?1 [123])?"),
-    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e v?(?:ersion )?1 1"),
-    ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e v?(?:ersion )?2(?: 0)?"),
+    ("gpl-2.0", "general", r"(?:gnu )?general public licen[sc]e (?:v ?|version )?2"),
+    ("gpl-3.0", "general", r"(?:gnu )?general public licen[sc]e (?:v ?|version )?3"),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e(?: (?:v ?|version )?1 [123])?"),
+    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:v ?|version )?1 1"),
+    ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e (?:v ?|version )?2(?: 0)?"),
     ("mit", "mit", r"mit(?: expat| x11)? licen[sc]e"),
     ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)?"),
@@ -47,16 +47,20 @@ LICENCES = (
     ("0bsd", "bsd", r"(?:zero clause bsd|bsd zero clause|0 clause bsd)(?: licen[sc]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e v?(?:ersion )?1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e v?(?:ersion )?2(?: 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public licen[sc]e v?(?:ersion )?1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e v?(?:ersion )?2(?: 0)?"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (?:v ?|version )?1 1"),
+    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e (?:v ?|version )?2(?: 0)?"),
+    ("epl-1.0", "eclipse", r"eclipse public licen[sc]e (?:v ?|version )?1(?: 0)?"),
+    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e (?:v ?|version )?2(?: 0)?"),
     ("edl-1.0", "eclipse", r"eclipse distribution licen[sc]e"),
     ("cddl-1.0", "distribution", r"common development and distribution licen[sc]e"),
     ("cpl-1.0", "common", r"common public licen[sc]e"),
     ("ipl-1.0", "ibm", r"ibm public licen[sc]e"),
+    ("eupl-1.1", "eupl", r"eupl (?:v ?|version )?1 1"),
+    ("eupl-1.2", "eupl", r"eupl (?:v ?|version )?1 2"),
     ("eupl-1.2", "european", r"european union public licen[sc]e"),
-    ("cecill-2.1", "cecill", r"cecill(?: [abc])?(?: free software)? licen[sc]e(?: agreement)?"),
+    ("cecill-b", "cecill", r"cecill b(?: free software)? licen[sc]e(?: agreement)?"),
+    ("cecill-c", "cecill", r"cecill c(?: free software)? licen[sc]e(?: agreement)?"),
+    ("cecill-2.1", "cecill", r"cecill(?: free software)? licen[sc]e(?: agreement)?"),
     ("artistic-2.0", "artistic", r"artistic licen[sc]e 2(?: 0)?"),
     ("artistic-1.0", "artistic", r"artistic licen[sc]e"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e"),
@@ -72,6 +76,13 @@ LICENCES = (
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("unlicense", "unlicense", r"the unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
+    ("beerware", "beer", r"beer ?ware licen[sc]e"),
+    ("lppl-1.3c", "latex", r"latex project public licen[sc]e"),
+    ("mulanpsl-2.0", "mulan", r"mulan (?:psl|permissive software licen[sc]e) ?(?:v ?|version )?2"),
+    ("qpl-1.0", "q", r"q public licen[sc]e"),
+    ("vim", "vim", r"vim licen[sc]e"),
+    ("w3c", "w3c", r"w3c software (?:and document )?(?:notice and )?licen[sc]e"),
+    ("zpl-2.1", "zope", r"zope public licen[sc]e"),
     ("x11", "x11", r"x11 licen[sc]e"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[sc]e"),
     ("afl-3.0", "academic", r"academic free licen[sc]e"),
@@ -82,53 +93,86 @@ LICENCES = (
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e"),
     ("ms-rl", "microsoft", r"microsoft reciprocal licen[sc]e"),
     ("upl-1.0", "universal", r"universal permissive licen[sc]e"),
-    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
+    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
     ("cc-by-sa", "cc", r"cc by sa(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "cc", r"cc by nc nd(?: [1-4] [05])?"),
     ("cc-by-nc", "cc", r"cc by nc(?: [1-4] [05])?"),
     ("cc-by-nd", "cc", r"cc by nd(?: [1-4] [05])?"),
     ("cc-by-4.0", "cc", r"cc by 4 0"),
+    ("cc-by-nc-sa", "creative", r"creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc-nd", "creative", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike"),
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial"),
     ("cc-by-nd", "creative", r"creative commons attribution no ?deriv(?:ative)?s"),
+    ("cc-by-4.0", "creative", r"creative commons attribution 4 0"),
     ("cc-by", "creative", r"creative commons attribution"),
     ("public-domain", "domain", r"(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
-    ("proprietary", "rights", r"all rights reserved"),
+    ("proprietary", "proprietary", r"proprietary and confidential|confidential and proprietary"),
 )
 
-# Sentences that tell a licence whose text doesn't name it, in the same form.  Where
-# one begins like another, the longer comes first.
+# Stands in open and closed licences alike, so it counts only where nothing else is found.
+RESERVED = ("proprietary", "rights", "all rights reserved")
+
+# Up to 250 words, as few as possible, between two sentences of one licence text.
+GAP = r"(?:[^ ]+ ){0,250}?"
+MIT_GRANT = r"permission is hereby granted free of charge"
+BSD_GRANT = r"redistribution and use in source and binary forms"
+ISC_GRANT = r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+ENDORSE = r"be used to endorse or promote products derived from this software"
+ADVERTISE = r"all advertising materials mentioning features or use of this software"
+
+
+def gnu_notice(name: str, version: str) -> str:
+    """The notice that puts a file under a GNU licence, up to its last mention of it."""
+    name = rf"(?:gnu )?{name}general public license"
+    return (rf"{name} (?:as published by the free software foundation )?(?:either )?version {version}"
+            rf"(?: {GAP}copy of the {name})?")
+
+
+# Sentences that tell a licence whose text doesn't name it, in the same form.  Licences that
+# share their opening are told by a later sentence: such a rule spans both, and comes before
+# the rule for the opening alone.
 SENTENCES = (
-    ("bsl-1.0", "organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
-    ("ofl-1.1", "font", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
-    ("mit-0", "furnished", r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
-     r"associated documentation files the software to deal in the software without restriction including without "
-     r"limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
-     r"and to permit persons to whom the software is furnished to do so the software is provided"),
-    ("ncsa", "deal", r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
-     r"associated documentation files the software to deal with the software"),
-    ("upl-1.0", "larger", r"each a larger work to which the software is contributed by such licensors"),
-    ("mit", "hereby", r"permission is hereby granted free of charge"),
-    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software"),
-    ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
-    ("0bsd", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee "
-     r"is hereby granted the software is provided"),
-    ("isc", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee "
-     r"is hereby granted"),
+    ("agpl-3.0", "affero", gnu_notice("affero ", "3")),
+    ("lgpl-2.1", "lesser", gnu_notice("lesser ", "2 1")),
+    ("lgpl-3.0", "lesser", gnu_notice("lesser ", "3")),
+    ("lgpl-2.0", "library", gnu_notice("library ", "2")),
+    ("gpl-2.0", "general", r"(?<!lesser )(?<!library )(?<!affero )" + gnu_notice("", "2")),
+    ("gpl-3.0", "general", r"(?<!lesser )(?<!library )(?<!affero )" + gnu_notice("", "3")),
+    ("bsl-1.0", "organization", rf"{MIT_GRANT} to any person or organization obtaining a copy"),
+    ("ofl-1.1", "font", rf"{MIT_GRANT} to any person obtaining a copy of the font software"),
+    ("mit-0", "furnished", rf"{MIT_GRANT} to any person obtaining a copy {GAP}"
+     r"to permit persons to whom the software is furnished to do so the software is provided"),
+    ("ncsa", "deal", rf"{MIT_GRANT} to any person obtaining a copy {GAP}to deal with the software(?: {GAP}may {ENDORSE})?"),
+    ("json", "evil", rf"{MIT_GRANT} {GAP}the software shall be used for good not evil"),
+    ("x11", "consortium", rf"{MIT_GRANT} {GAP}the name of the x consortium shall not be used"),
+    ("upl-1.0", "larger", rf"(?:{MIT_GRANT} {GAP})?each a larger work to which the software is contributed by such licensors"),
+    ("mit", "hereby", MIT_GRANT),
+    ("openssl", "openssl", rf"{BSD_GRANT} {GAP}{ADVERTISE} {GAP}software developed by the openssl project"),
+    ("apache-1.1", "apache", rf"{BSD_GRANT} {GAP}software developed by the apache software foundation"),
+    ("bsd-4-clause", "advertising", rf"{BSD_GRANT} {GAP}{ADVERTISE}(?: {GAP}may (?:not )?{ENDORSE})?"),
+    ("bsd-3-clause", "endorse", rf"{BSD_GRANT} {GAP}may (?:not )?{ENDORSE}"),
+    ("bsd-2-clause", "materials", rf"{BSD_GRANT} {GAP}other materials provided with the distribution this software is provided"),
+    ("bsd-4-clause", "advertising", ADVERTISE),
+    ("bsd-3-clause", "endorse", rf"may {ENDORSE}"),
+    ("bsd", "redistribution", BSD_GRANT),
+    ("0bsd", "fee", rf"{ISC_GRANT} the software is provided"),
+    ("curl", "fee", rf"{ISC_GRANT} {GAP}except as contained in this notice the name of a copyright holder"),
+    ("isc", "fee", ISC_GRANT),
     ("postgresql", "agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
     ("apache-2.0", "apache", r"www apache org licenses license 2 0"),
     ("apache-2.0", "contributor", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge "
      r"royalty free irrevocable copyright license"),
     ("mpl-2.0", "mpl", r"if a copy of the mpl was not distributed with this file"),
-    ("gpl-2.0", "general", r"general public license as published by the free software foundation either version 2"),
-    ("gpl-3.0", "general", r"general public license as published by the free software foundation either version 3"),
     ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
-    ("unlicense", "unencumbered", r"this is free and unencumbered software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software(?: released into the public domain)?"),
     ("cc0-1.0", "waived", r"waived all copyright and related or neighbou?ring rights"),
     ("artistic-1.0", "semblance", r"the copyright holder maintains some semblance of artistic control"),
     ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("ruby", "ruby", r"ruby is copyrighted free software"),
+    ("wtfpl", "want", r"do what the fuck you want to(?: public license)?"),
+    ("proprietary", "unauthorized", r"unauthorized copying of this file"),
 )
 
 # SPDX identifiers; those of the GNU licences may have "-only" or "-or-later" added.
@@ -167,7 +211,7 @@ SPDX_NEXT = re.compile(rf"(?:^| and| or) {SPDX_ID}{SPDX_WITH}")
 # Ways to name a licence, from the most to the least telling, with their weight.
 FORMS = (
     (0.98, r"spdx licen[sc]e identifier {}"),
-    (0.95, r"(?:licensed|distributed|released|published|available|covered) under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{}"),
+    (0.95, r"(?:licensed|distributed|released|published|available|covered) under (?:the |an? )?(?:terms (?:and conditions )?of (?:the )?)?{}"),
     (0.9, r"(?:subject to|governed by|see|accept) the (?:terms (?:and conditions )?of the )?{}"),
     (0.7, r"{}"),
 )
@@ -182,7 +226,7 @@ def rules() -> tuple[list[tuple[int, float, str, str, re.Pattern]], np.ndarray,
         (weight, label, keyword, form.format(f"(?:{name})")) for weight, form in FORMS for label, keyword, name in LICENCES]
     found = [(i, weight, label, keyword, re.compile(rf"(?<= ){pattern}(?= )"))
              for i, (weight, label, keyword, pattern) in enumerate(signatures)]
-    keywords = sorted({r[3] for r in found} | {p.split()[0] for p in BASE_PHRASES} | {"spdx"})
+    keywords = sorted({r[3] for r in found} | {p.split()[0] for p in BASE_PHRASES} | {"spdx", RESERVED[1]})
     data = np.frombuffer("".join(keywords).encode(), np.uint8)
     ends = np.cumsum([len(k) for k in keywords])
     return found, wh.hashes(data, np.concatenate(([0], ends[:-1])), ends), keywords
@@ -221,6 +265,8 @@ def detect(words: str, present: set[str]) -> tuple[list[tuple[int, str]], list[t
         if not any(p < priority and far >= end for p, far in reach.items()):
             accepted.append((word_at(start), word_at(end), weight, label))
         reach[priority] = max(end, reach.get(priority, 0))
+    if not accepted and RESERVED[1] in present:
+        accepted = [(word_at(m.start()), word_at(m.end()), 0.7, RESERVED[0]) for m in re.finditer(rf"(?<= ){RESERVED[2]}(?= )", words)]
     return sorted(base), accepted
 
 
