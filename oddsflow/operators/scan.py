@@ -54,3 +54,28 @@ def running_max(df: DataFrame, keys: Sequence[str], bucket: str, order: str,
     carry = per_bucket.withColumn("__carry", F.max("__bmax").over(across)).drop("__bmax")
     joined = join_carry(tagged, carry, [*keys, bucket])
     return joined.withColumn(name, F.greatest("__in", "__carry")).drop("__v", "__in", "__carry")
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                value: Column, name: str, before: bool = False) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows at or before each row (ROWS
+    order ``order``) among rows sharing ``keys``; with ``before``, without its own."""
+    tagged = df.withColumn("__v", value)
+    within = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    tagged = tagged.withColumn("__in", F.sum("__v").over(within))
+    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tagged.groupBy(*keys, bucket).agg(F.sum("__v").alias("__all")).withColumn(
+        "__carry", F.sum("__all").over(across)).drop("__all")
+    joined = join_carry(tagged, carry, [*keys, bucket])
+    return joined.withColumn(name, F.coalesce("__in", F.lit(0)) + F.coalesce("__carry", F.lit(0))).drop("__v", "__in", "__carry")
+
+
+def next_value(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+               value: Column, name: str) -> DataFrame:
+    """Add ``name``: the ``value``, never NULL, of the next row in ``order`` among rows
+    sharing ``keys``; NULL for the last one."""
+    tagged = df.withColumn("__v", value)
+    tagged = tagged.withColumn("__in", F.lead("__v").over(Window.partitionBy(*keys, bucket).orderBy(*order)))
+    firsts = tagged.groupBy(*keys, bucket).agg(F.min_by("__v", F.struct(*order)).alias("__first"))
+    carry = firsts.withColumn("__carry", F.lead("__first").over(Window.partitionBy(*keys).orderBy(bucket))).drop("__first")
+    return join_carry(tagged, carry, [*keys, bucket]).withColumn(name, F.coalesce("__in", "__carry")).drop("__v", "__in", "__carry")

@@ -24,9 +24,10 @@ def definitions(lines: DataFrame) -> DataFrame:
 
 def status_observations(lines: DataFrame) -> DataFrame:
     """One row per market and publish time: of several definitions the greatest
-    version holds (a missing one is lowest), then the greatest status text."""
+    version holds (a missing one is lowest), then the greatest status text, then one in play."""
     return definitions(lines).groupBy("market_id", "pt").agg(
-        F.max(F.struct(F.col("definition.version").alias("version"), F.col("definition.status").alias("status"))).alias("seen"))
+        F.max(F.struct(F.col("definition.version").alias("version"), F.col("definition.status").alias("status"),
+                       F.col("definition.inPlay").alias("in_play"))).alias("seen"))
 
 
 def status_periods(observations: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ FEED_MESSAGE_LADDER_TEXT = (
 # A message of the market-definition stream.
 DEFINITION_MESSAGE = (
     "pt bigint, mc array<struct<id: string, marketDefinition: struct<status: string, version: bigint, "
-    "eventTypeId: string, runners: array<struct<id: string, status: string>>>>>"
+    "inPlay: boolean, marketType: string, eventTypeId: string, runners: array<struct<id: string, status: string>>>>>"
 )
 
 # A market-catalogue response body.

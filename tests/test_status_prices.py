@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from datetime import datetime, timezone
 
 import pytest
 
-from oddsflow.plans import prices, streams
+from oddsflow.plans import prices, streams, trading
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.sources.tables import BOOK_LINES, DEFINITION_LINES, FEED_LINES, read_table
 from oddsflow.streaming import feed_stream
@@ -157,3 +158,59 @@ def test_streamed_odds_and_restart(spark, root, scratch, ticks):
     for _ in range(2):
         found = feed_stream.stream_odds_at(spark, landed, scratch, max_files=60).collect()
         assert {(r.market_id, r.id): (r.back_odds, r.lay_odds, r.updated_ms, r.book_percentage) for r in found} == expected
+
+
+def test_suspension_price_reactions(spark, root, ticks, definitions):
+    markets, own, expected = by_market(ticks), defaultdict(list), {}
+    for period in periods(definitions):
+        own[period[0]].append(period[1:])
+    for market, spans in own.items():
+        for before, stop, after in zip(spans, spans[1:], spans[2:], strict=False):
+            if [p[0] for p in (before, stop, after)] == ["OPEN", "SUSPENDED", "OPEN"]:
+                for runner in {t["id"] for t in markets[market]}:
+                    quotes = [t for t in markets[market] if t["id"] == runner and (t["batb_odds"] or 0) > 0]
+                    last = [(t["timestamp"], t["batb_odds"]) for t in quotes if within(t, *before[1:])]
+                    first = [(t["timestamp"], -t["batb_odds"]) for t in quotes if within(t, *after[1:])]
+                    if last and first:
+                        (a, was), (b, now) = max(last), min(first)
+                        expected[market, stop[1], stop[2], runner] = (a, was, b, -now, pytest.approx(-1 / now - 1 / was))
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in trading.run_suspension_price_reactions(spark, root).collect()}
+    assert found == expected and expected
+
+
+def coverage(spans, starts):
+    """Trading, captured time and captures of one market, counted stretch by stretch."""
+    merged = []
+    for start in sorted(starts):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = start + 30000
+        else:
+            merged.append([start, start + 30000])
+    shared = lambda a, b: sum(max(0, min(b, y) - max(a, x)) for x, y in spans)
+    return sum(b - a for a, b in spans), sum(shared(a, b) for a, b in merged), sum(shared(a, a + 30000) > 0 for a in set(starts))
+
+
+def test_capture_coverage(spark, root, definitions):
+    spans, starts = defaultdict(list), defaultdict(set)
+    for market, status, start, end in periods(definitions):
+        live = min((pt for pt, d in definitions[market] if d.get("inPlay") is True), default=None)
+        if status == "OPEN" and end is not None and live is not None and max(start, live) < end:
+            spans[market].append((max(start, live), end))
+    for row in read_table(spark, root, FEED_LINES).select("batch_id", "line").collect():
+        message = parsed(row.line) or {}
+        if message.get("initialClk") is not None:
+            start = datetime.strptime(row.batch_id, "%Y%m%dT%H%M%S").replace(tzinfo=timezone.utc)
+            for entry in message.get("mc") or []:
+                starts[entry["id"]].add(int(start.timestamp()) * 1000)
+    found = {r[0]: tuple(r)[1:] for r in trading.run_capture_coverage(spark, root).collect()}
+    assert found == {m: coverage(s, starts[m]) for m, s in spans.items()} and any(v[1] for v in found.values())
+
+
+def test_overlapping_captures_count_once(spark):
+    """Two hours of trading with a break, and captures that overlap each other and its edges."""
+    spans = [(1_000_000, 4_000_000), (4_010_000, 9_000_000), (9_000_000, 9_000_500)]
+    starts = [0, 980_000, 985_000, 3_590_000, 3_595_000, 3_990_000, 4_001_000, 8_999_999, 20_000_000]
+    trading_rows = spark.createDataFrame([("m", a, b) for a, b in spans] + [("none", 5, 9)], "market_id string, from_ms long, to_ms long")
+    captured = spark.createDataFrame([("m", a) for a in starts] + [("other", 5)], "market_id string, start_ms long")
+    found = {r[0]: tuple(r)[1:] for r in trading.capture_coverage(trading_rows, captured).collect()}
+    assert found == {"m": coverage(spans, starts), "none": (4, 0, 0)}
