@@ -126,7 +126,7 @@ ADVERTISE = r"all advertising materials mentioning features or use of this softw
 def gnu_notice(name: str, version: str) -> str:
     """The notice that puts a file under a GNU licence, up to its last mention of it."""
     name = rf"(?:gnu )?{name}general public license"
-    return (rf"{name} (?:as published by the free software foundation )?(?:either )?version {version}"
+    return (rf"{name} as published by the free software foundation (?:either )?version {version}"
             rf"(?: {GAP}copy of the {name})?")
 
 
