@@ -15,11 +15,11 @@ from oddsflow.streaming import feed_stream
 
 
 def land_feed(spark: SparkSession, root: str, work: str) -> str:
-    """Land the feed lines as text files per batch under ``work``; returns the
-    landing root the stream reads."""
+    """Land the feed lines packed under ``work``, as the capture has thousands of small
+    batches; returns the landing root the stream reads."""
     landed = f"{work}/landed"
     docs = landing.feed_documents(read_table(spark, root, FEED_LINES))
-    landing.land_documents(spark, docs, landed, "feed")
+    landing.pack_lines(spark, docs, landed, "feed")
     return landed
 
 
@@ -63,7 +63,7 @@ def market_suspensions(spark: SparkSession, root: str, work: str) -> DataFrame:
     status in force; called again, it goes on from the stream's checkpoint."""
     landed = f"{work}/landed"
     docs = landing.feed_documents(read_table(spark, root, DEFINITION_LINES))
-    landing.land_documents(spark, docs, landed, "definitions")
+    landing.pack_lines(spark, docs, landed, "definitions")
     periods = materialize(feed_stream.stream_status_periods(spark, landed, work), f"{work}/periods")
     marked = materialize(ticks_in_status(load_ticks(spark, root, work), periods), f"{work}/marked_ticks")
     counts = marked.filter("from_ms IS NOT NULL").groupBy(

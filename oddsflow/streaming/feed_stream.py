@@ -1,7 +1,8 @@
 """Structured Streaming over landed feed files.
 
-Feed files land as text under ``<landed>/feed/batch_id=<id>/``.  The file
-source reads them as a stream, and each micro-batch runs the batch code of
+Feed files land as text under ``<landed>/feed/batch_id=<id>/``, or packed, many
+batches to a file, under ``<landed>/feed_packed/``.  The file source reads them as a
+stream, and each micro-batch runs the batch code of
 ``oddsflow.sources.feed`` and ``oddsflow.operators.feed`` inside
 ``foreachBatch``:
 
@@ -35,8 +36,9 @@ from oddsflow.plans.wide import PARTITION, WIDE_SCHEMA, one_big_table, with_part
 from oddsflow.functions.json import canonical_json, is_single_object_text, parse_document
 from oddsflow.functions.time import utc_day
 from oddsflow.sources import feed as feed_src
-from oddsflow.sources.landing import LANDED_SCHEMA
-from oddsflow.sources.sinks import append_table, in_partitions, in_touched, read_or_empty, replace_table, touched_partitions
+from oddsflow.sources.landing import LANDED_SCHEMA, PACKED_SCHEMA, packed_folder
+from oddsflow.sources.sinks import (
+    append_table, in_partitions, in_touched, path_exists, read_or_empty, replace_table, touched_partitions)
 
 TICK_STORE_SCHEMA = (
     "market_id string, image string, timestamp bigint, id string, batb_odds double, "
@@ -47,12 +49,16 @@ MINUTE_SCHEMA = "market_id string, window_start timestamp, id string, ticks bigi
 
 
 def read_feed_stream(spark: SparkSession, landed: str, max_files: int | None = 500, kind: str = "feed") -> DataFrame:
-    """Landed lines of the price or the definition stream: ``batch_id`` and ``line``.  Lines split on
-    ``\\n`` only, so text is read back exactly as landed."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("lineSep", "\n")
+    """Landed lines of the price or the definition stream: ``batch_id`` and ``line``, from the packed
+    files if there are any.  Lines split on ``\\n`` only, so text is read back exactly as landed."""
+    reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(f"{landed.rstrip('/')}/{kind}").select("batch_id", F.col("value").alias("line"))
+    if path_exists(spark, packed_folder(landed, kind)):
+        lines = reader.schema(PACKED_SCHEMA).parquet(packed_folder(landed, kind))
+    else:
+        lines = reader.schema(LANDED_SCHEMA).option("lineSep", "\n").text(f"{landed.rstrip('/')}/{kind}")
+    return lines.select("batch_id", F.col("value").alias("line"))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
