@@ -54,3 +54,10 @@ def test_packing_again_adds_new_batches_only(spark, scratch):
         assert rows_of(packed) == rows_of(landing.feed_documents(lines))
         assert rows_of(got) == rows_of(odds_ticks(lines))
     assert [r["line"] for r in spark.read.parquet(f"{store}_rejects").collect()] == ['{"mc":[']
+
+
+def test_minute_counts_of_packed_lines(spark, scratch):
+    captured(spark, 600).write.parquet(f"{scratch}/feed_lines.parquet")
+    found = feed_stream.stream_tick_counts_per_minute(spark, streams.land_feed(spark, scratch, scratch), scratch).collect()
+    assert len(found) == 9 and sum(r["ticks"] for r in found) == 600
+    assert len([n for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit()]) == 1
