@@ -61,7 +61,11 @@ def read_feed_stream(spark: SparkSession, landed: str, max_files: int | None = 5
     return lines.select("batch_id", F.col("value").alias("line"))
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], files: int = 8) -> None:
+    """Replace the partitions that ``df`` has rows for.  Rows of a day or bucket meet in up to
+    ``files`` tasks first; else every task would add a file to every one of them."""
+    if len(partition_by) > 1:
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 

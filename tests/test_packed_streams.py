@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
+from conftest import feed_frame
 from oddsflow.plans import streams
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.sources import landing
@@ -61,3 +62,15 @@ def test_minute_counts_of_packed_lines(spark, scratch):
     found = feed_stream.stream_tick_counts_per_minute(spark, streams.land_feed(spark, scratch, scratch), scratch).collect()
     assert len(found) == 9 and sum(r["ticks"] for r in found) == 600
     assert len([n for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit()]) == 1
+
+
+def test_a_day_gets_few_files_from_a_micro_batch(spark, scratch):
+    lines = feed_frame(spark, [tick(i, i % 5) for i in range(2000)]).repartition(40)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert feed_stream.new_ticks(spark, lines, 0, f"{scratch}/ticks").count() == 2000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(parquet_files(f"{scratch}/ticks")) <= 5 * 8
