@@ -226,7 +226,7 @@ def wide_step(spark: SparkSession, ticks: DataFrame, epoch: int, catalogue: Call
     else:
         unmatched = fresh.join(matched, ["market_id", "id"], "left_anti").select(
             "*", _bucket(F.col("market_id")).alias("bucket"), F.lit(epoch).cast("bigint").alias("epoch"))
-        _overwrite_partitions(unmatched, pending, ["bucket", "epoch"])
+        _overwrite_partitions(unmatched, pending, ["bucket", "epoch"], files=1)
     for df in (rows, info, cand, latest):
         df.unpersist()
 

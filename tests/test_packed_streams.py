@@ -6,7 +6,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
-from conftest import feed_frame
+from conftest import body_frame, feed_frame
 from oddsflow.plans import streams
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.sources import landing
@@ -74,3 +74,10 @@ def test_a_day_gets_few_files_from_a_micro_batch(spark, scratch):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert len(parquet_files(f"{scratch}/ticks")) <= 5 * 8
+
+
+def test_a_bucket_of_waiting_ticks_gets_one_file(spark, scratch):
+    ticks = feed_stream.new_ticks(spark, feed_frame(spark, [tick(i) for i in range(900)]), 0, f"{scratch}/ticks").repartition(8)
+    feed_stream.wide_step(spark, ticks, 0, lambda: body_frame(spark, ['{"result":[]}']), scratch)
+    assert feed_stream.waiting_ticks(spark, f"{scratch}/pending_0", 1, None).count() == 900
+    assert len(parquet_files(f"{scratch}/pending_0")) <= 9
