@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 import brute
 from conftest import feed_frame
 from oddsflow import session
-from oddsflow.functions.json import is_single_object, is_single_object_text
+from oddsflow.functions.json import canonical_json, is_single_object, is_single_object_text
+from oddsflow.operators import feed as feed_ops
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.sources import feed as feed_src
 from oddsflow.sources.tables import FEED_LINES, read_table
@@ -145,3 +146,22 @@ def test_single_object_on_random_text(spark):
                     is_single_object_text(F.col("line")).alias("scan")).collect()
     wrong = [r.line for r in got if not (r.ok == r.scan == (brute.single_object(r.line) is not None))]
     assert wrong == []
+
+
+def test_ticks_parse_each_message_once(spark):
+    line = '{"clk":"c","pt":1,"mc":[{"id":"1.1","rc":[{"id":7,"batb":[[0,2.5,10]]}]},null,{"id":"1.2"}]}'
+    messages = feed_src.distinct_messages(feed_frame(spark, [line, '{"clk":"d","mc":[]}']))
+    ticks = feed_ops.ticks_from_messages(messages)
+    assert ticks._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [(r["market_id"], r["id"]) for r in ticks.collect()] == [("1.1", "7")]
+    assert sorted(str(r["market_id"]) for r in feed_ops.market_changes(messages).collect()) == ["1.1", "1.2", "None"]
+
+
+def test_canonical_text_of_rare_spellings(spark):
+    texts = {
+        '{"b":-0,"a":[1.50,-0.0,3.00,1e-3,2.0E2]}': '{"a":[1.5,0,3,0.001,200],"b":0}',
+        '{"s":"-0] x.0,","d":"2026-02-02","n":7.0}': '{"d":"2026-02-02","n":7,"s":"-0] x.0,"}',
+        '{"clk":"A5E7","odds":1.05}': '{"clk":"A5E7","odds":1.05}',
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "line string").select("line", canonical_json("line"))
+    assert {r[0]: r[1] for r in found.collect()} == texts
