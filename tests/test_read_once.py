@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from conftest import body_frame, feed_frame
+from oddsflow import session
 from oddsflow.operators import quality as q
+from oddsflow.plans.wide import wide_table
+
+LINES = [f'{{"initialClk":"c{i}","pt":{1_770_000_000_000 + i},"mc":[{{"id":"1.1","rc":[{{"id":7,"batb":[[0,{i + 2},10]]}}]}}]}}' for i in range(3)]
+BODY = '{"result":[{"marketId":"1.1","runners":[{"selectionId":7,"runnerName":"A"}]}]}'
 
 
 def plan(df):
@@ -14,3 +20,11 @@ def test_null_counts_take_one_aggregate(spark):
     found = q.check_not_null(wide)
     assert plan(found).count("Aggregate") == 1
     assert sorted(map(tuple, found.collect())) == [("a", 1, False, False), ("batb_odds", 2, True, True)]
+
+
+def test_wide_table_reads_stored_ticks(spark, scratch):
+    feed_frame(spark, LINES).write.parquet(f"{scratch}/feed_lines.parquet")
+    body_frame(spark, [BODY]).write.parquet(f"{scratch}/catalogue_lines.parquet")
+    wide = wide_table(session.prepare(spark), scratch)
+    assert "initialClk" not in plan(wide)
+    assert sorted(r["batb_odds"] for r in wide.collect()) == [2.0, 3.0, 4.0]
