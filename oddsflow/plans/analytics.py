@@ -13,6 +13,7 @@ from oddsflow.operators.scan import last_non_null, running_max
 from oddsflow.plans.ticks import odds_ticks
 from oddsflow.plans.wide import wide_table
 from oddsflow.sources import responses
+from oddsflow.sources.sinks import materialize
 from oddsflow.sources.tables import CATALOGUE_LINES, FEED_LINES, MARKET_ATTRS, read_table
 
 # Moment of the point-in-time price queries, epoch ms (2026-02-16T00:00:00Z).
@@ -137,9 +138,11 @@ def run_book_percentage_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_runner_price_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Prevailing prices after every tick."""
+    """Prevailing prices after every tick.  The ticks are stored first, as each
+    running value reads them twice."""
     session.prepare(spark)
-    return price_timeline(_ticks(spark, root, with_flag=True))
+    work = session.new_work_dir(spark, "runner_price_timeline")
+    return price_timeline(materialize(_ticks(spark, root, with_flag=True), f"{work}/ticks"))
 
 
 def run_market_odds_summary(spark: SparkSession, root: str) -> DataFrame:
