@@ -35,6 +35,8 @@ RUN_SCHEMA = (
     "growth_passed boolean, freshness_passed boolean"
 )
 RUNNER = ["market_id", "id"]
+# Files that the catalogue entries of one day are spread over.
+FILES_PER_DAY = 8
 
 
 class DailyTables:
@@ -77,7 +79,17 @@ def _store_ticks(tables: DailyTables, feed_lines: DataFrame, call: str, days: li
     ticks.write.partitionBy("run_day").parquet(f"{tables.target}/ticks/call={call}")
 
 
-def _run_day(tables: DailyTables, catalogue_lines: DataFrame, call: str, day: str, runs: list,
+def _store_entries(tables: DailyTables, catalogue_lines: DataFrame, call: str, days: list[str]) -> StructType:
+    """Store the catalogue entries of ``days`` by day, so that each day's run reads its
+    own only; returns their schema."""
+    day = F.substring("batch_id", 1, 8)
+    entries = responses.catalogue_entries(catalogue_lines.where(day.isin(days)))
+    by_day = entries.withColumn("run_day", day).repartition("run_day", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_DAY)))
+    by_day.write.partitionBy("run_day").parquet(f"{tables.target}/entries/call={call}")
+    return entries.schema
+
+
+def _run_day(tables: DailyTables, entry_schema: StructType, call: str, day: str, runs: list,
              previous: dict, as_of: int) -> dict:
     """One day: merge its catalogue, join new and waiting ticks, append what is
     new to the wide table, and compare with the run before."""
@@ -87,7 +99,7 @@ def _run_day(tables: DailyTables, catalogue_lines: DataFrame, call: str, day: st
         df.write.parquet(path)
         return tables.spark.read.schema(df.schema).parquet(path)
 
-    entries = responses.catalogue_entries(catalogue_lines.where(F.col("batch_id").startswith(day)))
+    entries = tables.rows("entries", entry_schema, [(call, day)]).drop("run_day")
     before = tables.rows("dimension", responses.latest_entries(entries).schema, runs[-1:])
     dimension = store(merge_dimension(before, entries), "dimension")
     info = cat.explode_catalogue_runners(cat.project_catalogue(dimension, as_of)).select(*schemas.MARKET_INFO_COLUMNS)
@@ -143,13 +155,14 @@ def daily_runs(feed_lines: DataFrame, catalogue_lines: DataFrame, history: DataF
     days = sorted(d for d in landed - {d for _, d in runs} if last_day is None or d <= last_day)
     if days:
         _store_ticks(tables, feed_lines, call, days, runs)
+        entry_schema = _store_entries(tables, catalogue_lines, call, days)
     if finished:
         previous = finished[-1]
     else:
         last = q.previous_stats(history).first()
         previous = {"wide_rows": last and last["last_count"], "max_timestamp": last and last["last_time"], "waiting_ticks": 0}
     for d in days:
-        previous = _run_day(tables, catalogue_lines, call, d, runs, previous, as_of)
+        previous = _run_day(tables, entry_schema, call, d, runs, previous, as_of)
         append_table(spark.createDataFrame([previous], f"{RUN_SCHEMA}, call string").coalesce(1), f"{tables.target}/runs")
         runs.append((call, d))
     tables.publish()

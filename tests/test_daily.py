@@ -51,6 +51,20 @@ def test_runs_chain_resume_and_repeat(spark, scratch):
     assert sorted(map(tuple, daily_runs(*tables, f"{scratch}/at_once").collect())) == expected
 
 
+def test_catalogue_is_not_read_again_for_each_day(spark, scratch):
+    feed, catalogue, history = inputs(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return tuple(row)
+
+    rows = spark.sparkContext.parallelize([tuple(r) for r in catalogue.collect()], 1).map(counted)
+    log = daily_runs(feed, spark.createDataFrame(rows, catalogue.schema), history, scratch)
+    assert log.count() == 4
+    assert read.value == 2 * 3  # once for the days there are, once for the entries
+
+
 def test_every_tick_is_stored_once(spark, data_dir):
     log = run_daily_capture_runs(spark, f"{data_dir}/sf0.001").collect()
     assert sum(r["new_ticks"] for r in log) == run_odds_ticks(spark, f"{data_dir}/sf0.001").count()
