@@ -1,7 +1,8 @@
 """The capture loop as daily runs over tables that live from run to run.
 
-Below one target folder lie the ticks, the market dimension, the ticks that wait
-for a catalogue entry, the wide table and a log with one row per finished day.
+Below one target folder lie the ticks, the catalogue entries of each day, the market
+dimension, the ticks that wait for a catalogue entry, the wide table and a log with
+one row per finished day.
 Every call writes to folders of its own, and only days in the log are read:
 what a stopped call left behind is never seen, and its first unfinished day is
 run again by the next call.
